@@ -110,13 +110,17 @@ def with_cidr_range(
     lo_col: str = "range_lo",
     hi_col: str = "range_hi",
 ):
-    """Add prefix length and inclusive numeric bounds; all null for invalid blocks."""
-    df = df.withColumn(prefix_col, cidr_prefix_len(network_col))
-    df = df.withColumn(lo_col, cidr_range_lo(network_col))
-    return df.withColumn(
-        hi_col,
-        F.col(lo_col) + cidr_block_size(F.col(prefix_col)) - 1,
+    """Add prefix length and inclusive numeric bounds; all null for invalid blocks.
+
+    The CIDR text is parsed once per row (see
+    :func:`spendmap.functions.columns.with_columns_once`).
+    """
+    from spendmap.functions.columns import with_columns_once
+
+    parsed = with_columns_once(
+        df, {prefix_col: cidr_prefix_len(network_col), lo_col: cidr_range_lo(network_col)}
     )
+    return parsed.withColumn(hi_col, F.col(lo_col) + cidr_block_size(F.col(prefix_col)) - 1)
 
 
 def long_to_ipv4(num: Column | str) -> Column:

@@ -10,9 +10,10 @@ edge rules as :mod:`spendmap.functions.ip`:
 * ``ip_in_subnet(ip, network)``: true when the address lies strictly inside
   the block (network and broadcast addresses excluded), false otherwise.
 * ``ip_in_subnet_inclusive(ip, network)``: the same with the edges included.
-* ``ip_bucket(ip)`` and ``cidr_buckets(network)``: the /16 bucket of an
-  address and the buckets a block's interior touches, so SQL can join on an
-  equality key instead of planning a nested loop.
+* ``ip_in_block(n, lo, hi)``: the same test on numbers already parsed.
+* ``ip_bucket(n)`` and ``block_buckets(lo, hi)``: the /16 bucket of an
+  address number and the buckets a block's interior touches, so SQL can join
+  on an equality key instead of planning a nested loop.
 """
 
 from __future__ import annotations
@@ -65,13 +66,14 @@ FUNCTIONS = {
         "BOOLEAN",
         "coalesce(ip_num(ip) >= cidr_lo(network) AND ip_num(ip) <= cidr_hi(network), false)",
     ),
-    "ip_bucket": ("ip STRING", "BIGINT", f"shiftright(ip_num(ip), {BUCKET_BITS})"),
-    "cidr_buckets": (
-        "network STRING",
+    "ip_in_block": ("n BIGINT, lo BIGINT, hi BIGINT", "BOOLEAN", "n > lo AND n < hi"),
+    "ip_bucket": ("n BIGINT", "BIGINT", f"shiftright(n, {BUCKET_BITS})"),
+    "block_buckets": (
+        "lo BIGINT, hi BIGINT",
         "ARRAY<BIGINT>",
-        f"CASE WHEN cidr_lo(network) + 1 <= cidr_hi(network) - 1 THEN "
-        f"sequence(shiftright(cidr_lo(network) + 1, {BUCKET_BITS}), "
-        f"shiftright(cidr_hi(network) - 1, {BUCKET_BITS})) ELSE array() END",
+        f"CASE WHEN lo + 1 <= hi - 1 THEN "
+        f"sequence(shiftright(lo + 1, {BUCKET_BITS}), shiftright(hi - 1, {BUCKET_BITS})) "
+        f"ELSE array() END",
     ),
 }
 

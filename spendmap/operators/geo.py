@@ -35,14 +35,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmap.functions import ip as ipf
+from spendmap.functions.columns import with_columns_once
 
 DEFAULT_BUCKET_BITS = 16
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def with_ip_num(df: DataFrame, ip_col: str = "ip", out_col: str = "ip_num") -> DataFrame:
-    """Add the numeric IPv4 value of ``ip_col``; null when the text is not a valid address."""
-    return df.withColumn(out_col, ipf.ipv4_to_long(ip_col))
+    """Add the numeric IPv4 value of ``ip_col``; null when the text is not a valid address.
+
+    The address text is parsed once per row, however many filters, keys and
+    projections downstream use the number.
+    """
+    return with_columns_once(df, {out_col: ipf.ipv4_to_long(ip_col)})
 
 
 def block_pieces(

@@ -20,11 +20,30 @@ def blocks(
     return geo.cidr_ranges(geo.parse_geo_lines(tables.geo_block_lines(spark, folder), country_field))
 
 
+# Geo indexes already built in this application, by (application, folder, options).
+_INDEXES: dict[tuple, GeoIndex] = {}
+
+
 def geo_index(
     spark: SparkSession,
     folder: str,
     inclusive: bool = False,
     country_field: int = geo.REGISTERED_COUNTRY_FIELD,
 ) -> GeoIndex:
-    """Lookup tables over the geo file's valid IPv4 blocks."""
-    return GeoIndex(blocks(spark, folder, country_field), inclusive=inclusive)
+    """Lookup tables over the geo file's valid IPv4 blocks.
+
+    The geo file is static reference data, so its index is built once per
+    application and folder and reused by every job; call
+    :func:`clear_geo_indexes` after replacing the file.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), inclusive, country_field)
+    index = _INDEXES.get(key)
+    if index is None:
+        index = GeoIndex(blocks(spark, folder, country_field), inclusive=inclusive)
+        _INDEXES[key] = index
+    return index
+
+
+def clear_geo_indexes() -> None:
+    """Forget the geo indexes built so far; the next job rebuilds them."""
+    _INDEXES.clear()

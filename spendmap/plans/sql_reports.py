@@ -6,7 +6,8 @@ functions, and one parameterised statement answers the report. Every
 (purchase, block line) pair whose block strictly contains the address counts,
 so overlapping and repeated lines count the purchase again.
 
-The statement joins on the /16 bucket of the address as well as the
+The statement parses each address and each block once, in its own
+subquery, then joins on the /16 bucket of the address as well as the
 containment function: Spark cannot index a function call, so without the
 equality the join would be a nested loop over all pairs.
 """
@@ -22,18 +23,22 @@ PURCHASES_VIEW = "purchase_ips"
 BLOCKS_VIEW = "country_blocks"
 
 TOP_COUNTRIES_ALL_BLOCKS_SQL = f"""
-WITH block_bucket_lists AS (
-  SELECT country_id, network, cidr_buckets(network) AS buckets FROM {BLOCKS_VIEW}
+WITH addresses AS (
+  SELECT amount, ip_num(ip) AS n FROM {PURCHASES_VIEW}
+),
+block_ranges AS (
+  SELECT country_id, cidr_lo(network) AS lo, cidr_hi(network) AS hi FROM {BLOCKS_VIEW}
+),
+block_bucket_lists AS (
+  SELECT country_id, lo, hi, block_buckets(lo, hi) AS buckets FROM block_ranges WHERE lo IS NOT NULL
 ),
 block_buckets AS (
-  SELECT country_id, network, bucket
-  FROM block_bucket_lists LATERAL VIEW explode(buckets) b AS bucket
+  SELECT country_id, lo, hi, bucket FROM block_bucket_lists LATERAL VIEW explode(buckets) b AS bucket
 ),
 totals AS (
-  SELECT b.country_id, sum(p.amount) AS total
-  FROM {PURCHASES_VIEW} p
-  JOIN block_buckets b
-    ON ip_bucket(p.ip) = b.bucket AND ip_in_subnet(p.ip, b.network)
+  SELECT b.country_id, sum(a.amount) AS total
+  FROM addresses a
+  JOIN block_buckets b ON coalesce(ip_bucket(a.n), -1) = b.bucket AND ip_in_block(a.n, b.lo, b.hi)
   GROUP BY b.country_id
 )
 SELECT CAST(row_number() OVER (ORDER BY total DESC, country_id) AS INT) AS rank, country_id, total

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmap.functions import ip as ipf
+from spendmap.functions.columns import with_columns_once
 
 INT_PATTERN = r"\A[+-]?[0-9]+\z"
 REGISTERED_COUNTRY_FIELD = 2
@@ -51,12 +52,15 @@ def parse_geo_lines(
     kept here and filtered by :func:`cidr_ranges`. Repeated lines give repeated
     rows. An empty input gives an empty result.
     """
-    parsed = geo_fields(lines, line_col).select(
-        F.col(line_no_col).alias("line_no"),
-        F.get("fields", 0).alias("network"),
-        country_from_field(F.col("fields"), country_field).alias("country_id"),
+    fields = F.split(strip_one_cr(F.col("_line")), ",", -1)
+    parsed = with_columns_once(
+        lines.select(F.col(line_no_col).alias("line_no"), F.col(line_col).alias("_line")),
+        {
+            "network": F.get(fields, 0),
+            "country_id": country_from_field(fields, country_field),
+        },
     )
-    return parsed.where(F.col("country_id").isNotNull())
+    return parsed.where(F.col("country_id").isNotNull()).select("line_no", "network", "country_id")
 
 
 def with_block_ranges(blocks: DataFrame, network_col: str = "network") -> DataFrame:
