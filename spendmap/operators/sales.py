@@ -122,6 +122,9 @@ def top_products_by_spend(purchases: DataFrame, n: int = 10) -> DataFrame:
         F.sum("amount").alias("total"), F.count(F.lit(1)).alias("purchases")
     )
     ranked = top_n_per_group(
-        totals, ["category"], [F.col("total").desc(), F.col("good").asc_nulls_last()], n
+        totals,
+        ["category"],
+        [F.round(F.col("total"), 6).desc(), F.col("good").asc_nulls_last()],
+        n,
     )
     return ranked.select("category", F.col("rank").cast("int"), "good", "total", "purchases")

@@ -41,8 +41,8 @@ totals AS (
   JOIN block_buckets b ON coalesce(ip_bucket(a.n), -1) = b.bucket AND ip_in_block(a.n, b.lo, b.hi)
   GROUP BY b.country_id
 )
-SELECT CAST(row_number() OVER (ORDER BY total DESC, country_id) AS INT) AS rank, country_id, total
-FROM (SELECT * FROM totals ORDER BY total DESC, country_id LIMIT :n)
+SELECT CAST(row_number() OVER (ORDER BY round(total, 6) DESC, country_id) AS INT) AS rank, country_id, total
+FROM (SELECT * FROM totals ORDER BY round(total, 6) DESC, country_id LIMIT :n)
 """
 
 

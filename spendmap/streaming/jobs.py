@@ -139,10 +139,9 @@ def daily_country_spend(
 def top_countries_per_day(daily: DataFrame, n: int = 3) -> DataFrame:
     """Rank 1..n countries of each day by total, then country id."""
     from spendmap.operators.sales import top_n_per_group
+    from spendmap.operators.spend import country_order
 
-    ranked = top_n_per_group(
-        daily, ["day"], [F.col("total").desc(), F.col("country_id").asc_nulls_last()], n
-    )
+    ranked = top_n_per_group(daily, ["day"], country_order(), n)
     return ranked.select("day", F.col("rank").cast("int"), "country_id", "total")
 
 
