@@ -145,12 +145,19 @@ def longest_prefix_segments(
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small derived table to the session's reliable checkpoint folder.
+    """Materialise a small derived table once.
 
-    This cuts its lineage, so lost executors re-read it instead of
-    recomputing it, and later size checks are cheap.
+    With a checkpoint folder configured (``spark.checkpoint.dir``, a shared
+    reliable file system on a cluster), the table is checkpointed there,
+    which cuts its lineage: lost executors re-read it instead of recomputing
+    it. Without one it is cached and counted; a lost block is then
+    recomputed from its (short) lineage.
     """
-    return df.checkpoint(eager=True)
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, int]:

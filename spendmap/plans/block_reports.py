@@ -34,14 +34,16 @@ def disjoint_geo_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return block_ops.disjoint_ranges(common.blocks(spark, folder))
 
 
-def geo_catalog_table(spark: SparkSession, folder: str, table_name: str = "geo_blocks") -> DataFrame:
+def geo_catalog_table(
+    spark: SparkSession, folder: str, table_name: str = "geo_blocks_catalog"
+) -> DataFrame:
     """Parsed geo blocks with ranges stored as a catalog table and read back by name."""
     blocks = geo.parse_geo_lines(tables.geo_block_lines(spark, folder))
     return geo.save_geo_table(spark, blocks, table_name)
 
 
 def geo_locations_catalog(
-    spark: SparkSession, folder: str, table_name: str = "geo_locations"
+    spark: SparkSession, folder: str, table_name: str = "geo_locations_catalog"
 ) -> DataFrame:
     """The locations list stored as a catalog table and read back by name."""
     return geo.save_locations_table(spark, tables.geo_locations(spark, folder), table_name)

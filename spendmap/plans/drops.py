@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendmap.operators.geo import materialize
 from spendmap.session import work_folder
 from spendmap.sources import purchases, tables
 from spendmap.sources.tables import PURCHASE_COLUMNS
@@ -85,9 +86,11 @@ def ingest_drop(
         loaded = history.select("load_key").distinct()
         prints = prints.join(loaded, "load_key", "left_anti")
     # Materialised so the write below does not read the table it writes to.
-    first = prints.groupBy("load_key").agg(
-        F.min_by("file_name", F.struct("landed_at", "file_name")).alias("file_name")
-    ).checkpoint()
+    first = materialize(
+        prints.groupBy("load_key").agg(
+            F.min_by("file_name", F.struct("landed_at", "file_name")).alias("file_name")
+        )
+    )
     good = purchases.read_purchases(drop_lines, keep=("file_name",))
     new_rows = good.join(first, "file_name").select(*PURCHASE_COLUMNS, "load_key")
     new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

@@ -20,16 +20,21 @@ RECOMMENDED_CONF = {
 }
 
 
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, or None when none is configured."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
-    return root.rstrip("/")
+    """Shared folder for work files: the checkpoint folder, else the warehouse folder."""
+    root = configured_checkpoint_dir(spark)
+    if root:
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for work files")
+    return warehouse.rstrip("/") + "/_spendmap_work"
 
 
 def work_folder(spark: SparkSession, name: str, fresh: bool = True) -> str:
