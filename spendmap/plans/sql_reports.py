@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmap.functions.sql_functions import register_ip_functions
+from spendmap.operators.geo import materialize
 from spendmap.sources import geo, tables
 
 PURCHASES_VIEW = "purchase_ips"
@@ -63,7 +64,7 @@ def top_countries_sql(spark: SparkSession, folder: str, n: int = 10) -> DataFram
     register_views(
         spark,
         tables.purchase_events(spark, folder),
-        geo.parse_geo_lines(tables.geo_block_lines(spark, folder)),
+        materialize(geo.parse_geo_lines(tables.geo_block_lines(spark, folder))),
     )
     return top_countries_all_blocks_sql(spark, n)
 
