@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmap.functions import ip as ipf
+from spendmap.functions.columns import with_columns_once
 from spendmap.operators.sales import top_n
 
 DAY_MS = 86_400_000
@@ -111,18 +112,16 @@ def buyer_sessions(
 ) -> DataFrame:
     """Sessions per valid buyer address: runs of purchases with no gap over ``gap_ms``.
 
-    Skew-safe in two passes. First, rows with the same address and time are
-    combined, and sessions are cut inside (address, time chunk) groups, so a
-    hot address is spread over all its chunks. Second, chunk-local sessions
-    of an address are stitched where the gap across a chunk edge is small.
-    An address has at most (time span / gap) sessions, so the second pass is
-    bounded by the time span, not by the address's row count.
+    Skew-safe in two passes with two shuffles. First, sessions are cut inside
+    (address, time chunk) groups, so a hot address is spread over all its
+    chunks. Second, chunk-local sessions of an address are stitched where the
+    gap across a chunk edge is small. An address has at most (time span / gap)
+    sessions, so the second pass is bounded by the time span, not by the
+    address's row count, and it sorts only the small local-session table.
     """
     points = (
-        purchases.select(ipf.ipv4_to_long("ip").alias("ip_num"), "event_ts", "amount")
+        with_columns_once(purchases.select("ip", "event_ts", "amount"), {"ip_num": ipf.ipv4_to_long("ip")})
         .where(F.col("ip_num").isNotNull())
-        .groupBy("ip_num", "event_ts")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
         .withColumn("chunk", F.floor(F.col("event_ts") / chunk_ms))
         .withColumn("_end", F.col("event_ts"))
     )
@@ -132,8 +131,8 @@ def buyer_sessions(
         .agg(
             F.min("event_ts").alias("s_start"),
             F.max("event_ts").alias("s_end"),
-            F.sum("n").alias("n"),
-            F.sum("amt").alias("amt"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum("amount").alias("amt"),
         )
         .drop("_sid")
     )

@@ -150,3 +150,30 @@ def test_distinct_buyers_within_bounds(spark, data_root):
         b, p = exact[r.country_id]
         assert r.purchases == p
         assert (r.buyers == b) if b < 100 else abs(r.buyers - b) <= 0.05 * b
+
+
+def test_disjoint_geo_ranges_whole_file(spark, data_root):
+    import heapq
+
+    from spendmap.plans import block_reports
+
+    folder = os.path.join(data_root, "sf0.001")
+    got = sorted(tuple(r) for r in block_reports.disjoint_geo_ranges(spark, folder).collect())
+    blocks_ = [(r.range_lo, r.range_hi, r.prefix_len, r.country_id) for r in _blocks(spark, data_root)]
+    points = sorted({p for lo, hi, _, _ in blocks_ for p in (lo, hi + 1)})
+    starts = defaultdict(list)
+    for b in blocks_:
+        starts[b[0]].append(b)
+    heap, segs = [], []
+    for a, nxt in zip(points, points[1:]):
+        for lo, hi, plen, country in starts.get(a, []):
+            heapq.heappush(heap, (-plen, country, hi))
+        while heap and heap[0][2] < a:
+            heapq.heappop(heap)
+        if heap:
+            label = heap[0][1]
+            if segs and segs[-1][1] + 1 == a and segs[-1][2] == label:
+                segs[-1][1] = nxt - 1
+            else:
+                segs.append([a, nxt - 1, label])
+    assert got == [tuple(s) for s in segs]
