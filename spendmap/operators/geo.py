@@ -39,6 +39,11 @@ from spendmap.functions.columns import with_columns_once
 
 DEFAULT_BUCKET_BITS = 16
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Buckets with more lookup rows than this are keyed at the finer resolution.
+DEFAULT_DENSE_ENTRIES = 16
+FINE_BITS = 8
+# Fine keys start above every coarse key (coarse keys are below 2^32).
+FINE_KEY_BASE = 1 << 40
 
 
 def with_ip_num(df: DataFrame, ip_col: str = "ip", out_col: str = "ip_num") -> DataFrame:
@@ -113,24 +118,31 @@ def longest_prefix_segments(
         .where(F.col("next_p").isNotNull())
         .select("bucket", F.col("p").alias("seg_lo"), (F.col("next_p") - 1).alias("seg_hi"))
     )
-    s, p = segments.alias("s"), pieces.alias("p")
-    covered = s.join(
-        p,
-        (F.col("s.bucket") == F.col("p.bucket"))
-        & (F.col("p.piece_lo") <= F.col("s.seg_lo"))
-        & (F.col("p.piece_hi") >= F.col("s.seg_hi")),
+    # The blocks covering a segment are among the aligned CIDRs containing its
+    # first address, one per prefix length, so labelling is an equi-join on
+    # (first address of the candidate, prefix length), linear in the segments.
+    edge = 0 if inclusive else 1
+    size = ipf.cidr_block_size(F.col("q"))
+    candidates = segments.select("*", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("q"))
+    candidates = candidates.withColumn("c_lo", F.col("seg_lo") - F.pmod(F.col("seg_lo"), size))
+    keyed_blocks = blocks.select(
+        F.col("range_lo").alias("c_lo"), F.col("prefix_len").alias("q"),
+        "line_no", "network", "country_id", "prefix_len", "range_lo", "range_hi",
+    )
+    covered = candidates.join(keyed_blocks, ["c_lo", "q"]).where(
+        (F.col("seg_lo") >= F.col("range_lo") + edge) & (F.col("seg_hi") <= F.col("range_hi") - edge)
     )
     choice = F.min(
         F.struct(
-            (-F.col("p.prefix_len")).alias("neg_prefix"),
-            F.col("p.country_id").alias("country_id"),
-            F.col("p.line_no").alias("line_no"),
-            F.col("p.network").alias("network"),
-            F.col("p.range_lo").alias("range_lo"),
-            F.col("p.range_hi").alias("range_hi"),
+            (-F.col("prefix_len")).alias("neg_prefix"),
+            F.col("country_id").alias("country_id"),
+            F.col("line_no").alias("line_no"),
+            F.col("network").alias("network"),
+            F.col("range_lo").alias("range_lo"),
+            F.col("range_hi").alias("range_hi"),
         )
     ).alias("c")
-    best = covered.groupBy("s.bucket", "s.seg_lo", "s.seg_hi").agg(choice)
+    best = covered.groupBy("bucket", "seg_lo", "seg_hi").agg(choice)
     return best.select(
         "bucket",
         "seg_lo",
@@ -144,6 +156,32 @@ def longest_prefix_segments(
     )
 
 
+def keyed_lookup(
+    table: DataFrame,
+    lo: str,
+    hi: str,
+    fine_bits: int,
+    dense_entries: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Give each lookup row its join keys at one of two resolutions.
+
+    Rows of a coarse bucket holding at most ``dense_entries`` rows keep the
+    bucket as their key; rows of a denser bucket get one key per fine bucket
+    (``n >> fine_bits``) they touch, offset above every coarse key. A probe
+    then checks only the few rows of its key. Returns the keyed table and the
+    dense buckets, whose number is bounded by the count of coarse buckets.
+    """
+    counts = table.groupBy("bucket").agg(F.count(F.lit(1)).alias("_entries"))
+    fine = F.transform(
+        F.sequence(F.shiftright(F.col(lo), fine_bits), F.shiftright(F.col(hi), fine_bits)),
+        lambda k: k + FINE_KEY_BASE,
+    )
+    keys = F.when(F.col("_entries") > dense_entries, fine).otherwise(F.array(F.col("bucket")))
+    keyed = table.join(counts, "bucket").select("*", F.explode(keys).alias("key")).drop("_entries")
+    dense = counts.where(F.col("_entries") > dense_entries).select("bucket")
+    return keyed, dense
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Materialise a small derived table once.
 
@@ -172,19 +210,25 @@ class GeoIndex:
 
     ``blocks`` holds at least ``line_no, network, country_id, prefix_len,
     range_lo, range_hi`` (as :func:`spendmap.sources.geo.cidr_ranges` gives).
-    The lookup tables are built on first use and reused by every join made
-    through this index.
+    The lookup tables are built on first use, materialised, size-checked and
+    reused by every join made through this index.
+
+    Join keys come at two resolutions (see :func:`keyed_lookup`): a probe looks
+    up its coarse bucket, or its fine bucket when the coarse one is dense, so
+    the range test runs against at most ``dense_entries`` rows per probe even
+    where small blocks crowd one coarse bucket. Which buckets are dense is
+    a table of at most 2^(32 - bucket_bits) rows, broadcast to the probe side.
     """
 
     blocks: DataFrame
     inclusive: bool = False
     bucket_bits: int = DEFAULT_BUCKET_BITS
+    fine_bits: int = FINE_BITS
+    dense_entries: int = DEFAULT_DENSE_ENTRIES
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
-    _segments: DataFrame | None = field(default=None, init=False, repr=False)
-    _pieces: DataFrame | None = field(default=None, init=False, repr=False)
     sizes: dict = field(default_factory=dict, init=False)
-
     _parsed: DataFrame | None = field(default=None, init=False, repr=False)
+    _tables: dict = field(default_factory=dict, init=False, repr=False)
 
     def parsed_blocks(self) -> DataFrame:
         """The blocks, parsed once and materialised, so no text parsing is repeated downstream."""
@@ -196,30 +240,56 @@ class GeoIndex:
             )
         return self._parsed
 
-    def segments(self) -> DataFrame:
-        if self._segments is None:
-            seg = materialize(
-                longest_prefix_segments(self.parsed_blocks(), self.inclusive, self.bucket_bits)
+    def _lookup(self, kind: str) -> tuple[DataFrame, DataFrame | None]:
+        """(keyed lookup table, dense buckets or None) for ``segments`` or ``pieces``."""
+        if kind not in self._tables:
+            if kind == "segments":
+                table = longest_prefix_segments(self.parsed_blocks(), self.inclusive, self.bucket_bits)
+                table = table.withColumnRenamed("seg_lo", "lo").withColumnRenamed("seg_hi", "hi")
+            else:
+                table = block_pieces(self.parsed_blocks(), self.inclusive, self.bucket_bits)
+                table = table.withColumnRenamed("piece_lo", "lo").withColumnRenamed("piece_hi", "hi")
+            keyed, dense = keyed_lookup(
+                materialize(table), "lo", "hi", self.fine_bits, self.dense_entries
             )
-            self._segments, self.sizes["segments"] = broadcast_if_small(seg, self.max_broadcast_rows)
-        return self._segments
+            keyed, self.sizes[kind] = broadcast_if_small(materialize(keyed), self.max_broadcast_rows)
+            dense = materialize(dense)
+            dense_rows = dense.count()
+            self.sizes[kind + "_dense_buckets"] = dense_rows
+            # At most 2^(32 - bucket_bits) rows: a proven bound, so always broadcast.
+            self._tables[kind] = (keyed, F.broadcast(dense) if dense_rows else None)
+        return self._tables[kind]
 
-    def pieces(self) -> DataFrame:
-        if self._pieces is None:
-            pcs = materialize(
-                block_pieces(self.parsed_blocks(), self.inclusive, self.bucket_bits).select(
-                    "bucket", "piece_lo", "piece_hi", "line_no", "network", "country_id",
-                    "prefix_len", "range_lo", "range_hi",
-                )
-            )
-            self._pieces, self.sizes["pieces"] = broadcast_if_small(pcs, self.max_broadcast_rows)
-        return self._pieces
+    def segments(self) -> DataFrame:
+        """Disjoint labelled segments with their join ``key`` (``lo``, ``hi`` inclusive)."""
+        return self._lookup("segments")[0]
 
-    def _bucket(self, ip_num: str):
-        # Never null (invalid addresses get bucket -1, which no block has), so
-        # the optimizer infers no extra not-null filter that would parse the
-        # address text a second time.
-        return F.coalesce(F.shiftright(F.col(ip_num), self.bucket_bits), F.lit(-1).cast("long"))
+    def pieces(self) -> DataFrame:
+        """Per-bucket block pieces with their join ``key`` (``lo``, ``hi`` inclusive)."""
+        return self._lookup("pieces")[0]
+
+    def _probe(self, df: DataFrame, ip_num: str, kind: str) -> DataFrame:
+        """Add ``_key``: the lookup key of each row's address (-1 for invalid addresses)."""
+        coarse = F.coalesce(F.shiftright(F.col(ip_num), self.bucket_bits), F.lit(-1).cast("long"))
+        dense = self._lookup(kind)[1]
+        if dense is None:
+            return df.withColumn("_key", coarse)
+        flagged = df.join(dense.select(F.col("bucket").alias("_dense")), coarse == F.col("_dense"), "left")
+        fine = F.shiftright(F.col(ip_num), self.fine_bits) + FINE_KEY_BASE
+        key = F.when(F.col("_dense").isNotNull(), fine).otherwise(coarse)
+        return flagged.withColumn("_key", key).drop("_dense")
+
+    def _join(self, df: DataFrame, ip_num: str, kind: str, columns, how: str) -> DataFrame:
+        table = self._lookup(kind)[0].select(
+            F.col("key").alias("_lkey"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), *columns
+        )
+        probe = self._probe(df, ip_num, kind)
+        cond = (
+            (F.col("_key") == F.col("_lkey"))
+            & (F.col(ip_num) >= F.col("_lo"))
+            & (F.col(ip_num) <= F.col("_hi"))
+        )
+        return probe.join(table, cond, how).drop("_key", "_lkey", "_lo", "_hi")
 
     def locate(
         self,
@@ -234,16 +304,7 @@ class GeoIndex:
         them with nulls. Each input row gives at most one output row. Extra
         block columns available: ``line_no, range_lo, range_hi``.
         """
-        seg = self.segments().select(
-            F.col("bucket").alias("_bucket"), F.col("seg_lo").alias("_seg_lo"),
-            F.col("seg_hi").alias("_seg_hi"), *columns,
-        )
-        cond = (
-            (self._bucket(ip_num) == F.col("_bucket"))
-            & (F.col(ip_num) >= F.col("_seg_lo"))
-            & (F.col(ip_num) <= F.col("_seg_hi"))
-        )
-        return df.join(seg, cond, how).drop("_bucket", "_seg_lo", "_seg_hi")
+        return self._join(df, ip_num, "segments", columns, how)
 
     def pairs(
         self,
@@ -252,29 +313,15 @@ class GeoIndex:
         columns: tuple[str, ...] = ("line_no", "network", "country_id"),
     ) -> DataFrame:
         """Pair each row of ``df`` with every block line that contains its address."""
-        pcs = self.pieces().select(
-            F.col("bucket").alias("_bucket"), F.col("piece_lo").alias("_piece_lo"),
-            F.col("piece_hi").alias("_piece_hi"), *columns,
-        )
-        cond = (
-            (self._bucket(ip_num) == F.col("_bucket"))
-            & (F.col(ip_num) >= F.col("_piece_lo"))
-            & (F.col(ip_num) <= F.col("_piece_hi"))
-        )
-        return df.join(pcs, cond, "inner").drop("_bucket", "_piece_lo", "_piece_hi")
+        return self._join(df, ip_num, "pieces", columns, "inner")
 
     def semi(self, df: DataFrame, ip_num: str = "ip_num") -> DataFrame:
         """Rows of ``df`` whose address lies in at least one block, each row once."""
-        seg = self.segments().select(
-            F.col("bucket").alias("_bucket"), F.col("seg_lo").alias("_seg_lo"),
-            F.col("seg_hi").alias("_seg_hi"),
-        )
-        cond = (
-            (self._bucket(ip_num) == F.col("_bucket"))
-            & (F.col(ip_num) >= F.col("_seg_lo"))
-            & (F.col(ip_num) <= F.col("_seg_hi"))
-        )
-        return df.join(seg, cond, "left_semi")
+        return self._join(df, ip_num, "segments", (), "left_semi")
+
+    def anti(self, df: DataFrame, ip_num: str = "ip_num") -> DataFrame:
+        """Rows of ``df`` whose address lies in no block (invalid addresses included)."""
+        return self._join(df, ip_num, "segments", (), "left_anti")
 
 
 def merge_adjacent_ranges(

@@ -236,15 +236,7 @@ def unlocated_purchases(spark: SparkSession, folder: str) -> DataFrame:
     lost = strict.locate(p, how="left", columns=("country_id",)).where(F.col("country_id").isNull())
     valid = lost.where(F.col("ip_num").isNotNull())
     on_edge = edges.semi(valid).select("ip_num", "amount", F.lit("block_edge").alias("reason"))
-    nowhere = edges.segments().select("bucket", "seg_lo", "seg_hi")
-    cond = (
-        (F.shiftright(F.col("ip_num"), strict.bucket_bits) == F.col("bucket"))
-        & (F.col("ip_num") >= F.col("seg_lo"))
-        & (F.col("ip_num") <= F.col("seg_hi"))
-    )
-    no_block = valid.join(nowhere, cond, "left_anti").select(
-        "ip_num", "amount", F.lit("no_block").alias("reason")
-    )
+    no_block = edges.anti(valid).select("ip_num", "amount", F.lit("no_block").alias("reason"))
     bad = lost.where(F.col("ip_num").isNull()).select(
         "ip_num",
         "amount",

@@ -97,3 +97,14 @@ def test_fail_mode_raises(spark):
 def test_empty_geo_file(spark):
     empty = spark.createDataFrame([], "line_no long, line string")
     assert geo.parse_geo_lines(empty).count() == 0
+
+
+def test_dense_keys_and_shuffled_join_give_same_totals(spark):
+    blocks = geo.cidr_ranges(geo.parse_geo_lines(geo_lines_df(spark)))
+    p = with_ip_num(purchases_df(spark))
+    expected = {600: 1536, 300: 32, 200: 18, 100: 1}
+    for options in ({"dense_entries": 0}, {"max_broadcast_rows": 0}, {"dense_entries": 0, "max_broadcast_rows": 0}):
+        idx = GeoIndex(blocks, **options)
+        assert totals(spend.spend_by_country(p, idx)) == expected, options
+        assert totals(spend.spend_by_country_all(p, idx)) == {600: 1536, 300: 32, 200: 18, 100: 3}, options
+        assert idx.semi(p).count() == 6 and idx.anti(p).count() == 6
