@@ -182,6 +182,17 @@ def keyed_lookup(
     return keyed, dense
 
 
+def cache_small(df: DataFrame) -> DataFrame:
+    """Cache an intermediate table derived from the geo file and compute it once.
+
+    Used for tables that feed a checkpointed result; if an executor is lost,
+    Spark recomputes the cached blocks from their short lineage.
+    """
+    cached = df.cache()
+    cached.count()
+    return cached
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Materialise a small derived table once.
 
@@ -233,7 +244,7 @@ class GeoIndex:
     def parsed_blocks(self) -> DataFrame:
         """The blocks, parsed once and materialised, so no text parsing is repeated downstream."""
         if self._parsed is None:
-            self._parsed = materialize(
+            self._parsed = cache_small(
                 self.blocks.select(
                     "line_no", "network", "country_id", "prefix_len", "range_lo", "range_hi"
                 ).where(F.col("range_lo").isNotNull())
@@ -250,10 +261,10 @@ class GeoIndex:
                 table = block_pieces(self.parsed_blocks(), self.inclusive, self.bucket_bits)
                 table = table.withColumnRenamed("piece_lo", "lo").withColumnRenamed("piece_hi", "hi")
             keyed, dense = keyed_lookup(
-                materialize(table), "lo", "hi", self.fine_bits, self.dense_entries
+                cache_small(table), "lo", "hi", self.fine_bits, self.dense_entries
             )
             keyed, self.sizes[kind] = broadcast_if_small(materialize(keyed), self.max_broadcast_rows)
-            dense = materialize(dense)
+            dense = cache_small(dense)
             dense_rows = dense.count()
             self.sizes[kind + "_dense_buckets"] = dense_rows
             # At most 2^(32 - bucket_bits) rows: a proven bound, so always broadcast.
