@@ -186,3 +186,33 @@ def heavy_hitter_products(purchases: DataFrame, min_share: float = 0.005) -> Dat
     return per_good.where(F.col("est_count") >= all_rows * min_share).select(
         "good", "est_count", (F.col("est_count") / all_rows).alias("share")
     )
+
+
+def refunds_by_category(purchases: DataFrame) -> DataFrame:
+    """Sales, refunds (negative amounts) and zero-amount rows per category.
+
+    ``refund_rate`` is refunds over all rows of the category; ``net_total``
+    adds sales and refunds. One two-phase aggregation by category.
+    """
+    amount = F.col("amount")
+    agg = purchases.groupBy("category").agg(
+        F.count(F.when(amount > 0, 1)).alias("sales"),
+        F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0.0)).alias("sales_total"),
+        F.count(F.when(amount < 0, 1)).alias("refunds"),
+        F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0.0)).alias("refund_total"),
+        F.count(F.when(amount == 0, 1)).alias("zero_amount"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(amount).alias("net_total"),
+    )
+    return agg.select(
+        "category", "sales", "sales_total", "refunds", "refund_total", "zero_amount",
+        (F.col("refunds") / F.col("_rows")).alias("refund_rate"), "net_total",
+    )
+
+
+def hourly_purchase_profile(purchases: DataFrame) -> DataFrame:
+    """Purchases and spend per category and UTC hour of day (0-23) over the whole history."""
+    hour = F.pmod(F.floor(F.col("event_ts") / HOUR_MS), F.lit(24)).cast("int")
+    return purchases.groupBy("category", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("total")
+    )

@@ -287,3 +287,19 @@ def approx_distinct_buyers_by_country(spark: SparkSession, folder: str) -> DataF
         F.hll_sketch_estimate(F.hll_sketch_agg("ip_num", SKETCH_LG_K)).alias("buyers"),
         F.count(F.lit(1)).alias("purchases"),
     )
+
+
+def top_products_per_country(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """For every located country, its ``n`` most purchased products.
+
+    Ranked by purchases descending, then product ascending with null last.
+    The per-country limit runs before the shuffle, so a country with many
+    products sends at most ``n`` rows per map task.
+    """
+    counts = located(spark, folder).groupBy("country_id", "good").agg(
+        F.count(F.lit(1)).alias("sales_count")
+    )
+    ranked = sales.top_n_per_group(
+        counts, ["country_id"], [F.col("sales_count").desc(), F.col("good").asc_nulls_last()], n
+    )
+    return ranked.select("country_id", F.col("rank").cast("int"), "good", "sales_count")

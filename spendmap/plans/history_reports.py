@@ -51,3 +51,13 @@ def approx_distinct_products_by_category(spark: SparkSession, folder: str) -> Da
 def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products in at least half a percent of all purchases."""
     return behaviour.heavy_hitter_products(tables.purchase_events(spark, folder))
+
+
+def refunds_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, refunds and zero-amount purchases per category."""
+    return behaviour.refunds_by_category(tables.purchase_events(spark, folder))
+
+
+def hourly_purchase_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and spend per category and hour of day."""
+    return behaviour.hourly_purchase_profile(tables.purchase_events(spark, folder))
