@@ -13,13 +13,20 @@ def purchases(spark: SparkSession, folder: str) -> DataFrame:
     return with_ip_num(tables.purchase_events(spark, folder))
 
 
-def blocks(
+def parse_blocks(
     spark: SparkSession, folder: str, country_field: int = geo.REGISTERED_COUNTRY_FIELD
 ) -> DataFrame:
-    """Valid IPv4 blocks of the geo file with numeric ranges (``cidr_ranges``)."""
+    """Valid IPv4 blocks of the geo file with numeric ranges (``cidr_ranges``), from the text."""
     return geo.cidr_ranges(geo.parse_geo_lines(tables.geo_block_lines(spark, folder), country_field))
 
 
+def blocks(
+    spark: SparkSession, folder: str, country_field: int = geo.REGISTERED_COUNTRY_FIELD
+) -> DataFrame:
+    """Valid IPv4 blocks with numeric ranges, parsed once per application and folder."""
+    return geo_index(spark, folder, country_field=country_field).parsed_blocks()
+
+
 # Geo indexes already built in this application, by (application, folder, options).
 _INDEXES: dict[tuple, GeoIndex] = {}
 
@@ -39,7 +46,7 @@ def geo_index(
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), inclusive, country_field)
     index = _INDEXES.get(key)
     if index is None:
-        index = GeoIndex(blocks(spark, folder, country_field), inclusive=inclusive)
+        index = GeoIndex(parse_blocks(spark, folder, country_field), inclusive=inclusive)
         _INDEXES[key] = index
     return index
 
