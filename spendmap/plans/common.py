@@ -39,7 +39,7 @@ def geo_index(
 ) -> GeoIndex:
     """Lookup tables over the geo file's valid IPv4 blocks.
 
-    The geo file is static reference data, so its index is built once per
+    The geo file is static lookup data, so its index is built once per
     application and folder and reused by every job; call
     :func:`clear_geo_indexes` after replacing the file.
     """

@@ -1,4 +1,4 @@
-"""Reference statements of what the jobs return, written as DuckDB SQL.
+"""Expected-result statements of the jobs, written as DuckDB SQL.
 
 Each ``<job>.sql`` file beside this module states the result of the job of
 the same name over the tables registered as views under their own names
@@ -14,6 +14,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name to DuckDB SQL text."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

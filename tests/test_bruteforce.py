@@ -1,4 +1,4 @@
-"""Jobs without a reference statement, checked against brute force in Python."""
+"""Jobs without an expected-result statement, checked against brute force in Python."""
 
 import ipaddress
 import os

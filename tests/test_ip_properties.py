@@ -12,7 +12,7 @@ from spendmap.functions.sql_functions import register_ip_functions
 _DOTTED = re.compile(r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}")
 
 
-def reference_ip(text):
+def expected_ip(text):
     """The address rules stated directly in Python."""
     if text is None or not _DOTTED.fullmatch(text) or not text.isascii():
         return None
@@ -22,11 +22,11 @@ def reference_ip(text):
     return parts[0] * 2**24 + parts[1] * 2**16 + parts[2] * 2**8 + parts[3]
 
 
-def reference_cidr(text):
+def expected_cidr(text):
     if text is None or "/" not in text:
         return None
     addr, _, plen = text.partition("/")
-    num = reference_ip(addr)
+    num = expected_ip(addr)
     if num is None or not re.fullmatch(r"[0-9]{1,2}", plen) or int(plen) > 32:
         return None
     p = int(plen)
@@ -52,7 +52,7 @@ def test_ipv4_to_long_matches_rules(spark, texts):
     texts = texts + ["1.2.3.4\n", "255.255.255.255", "0.0.0.0", "256.1.1.1", None]
     df = spark.createDataFrame([(t,) for t in texts], "ip string")
     got = [r.n for r in df.select(ipf.ipv4_to_long("ip").alias("n")).collect()]
-    assert got == [reference_ip(t) for t in texts]
+    assert got == [expected_ip(t) for t in texts]
 
 
 @settings(max_examples=15, deadline=None)
@@ -64,7 +64,7 @@ def test_cidr_ranges_match_rules(spark, pairs):
         (r.prefix_len, r.range_lo, r.range_hi) if r.prefix_len is not None else None
         for r in ipf.with_cidr_range(df).collect()
     ]
-    assert got == [reference_cidr(t) for t in texts]
+    assert got == [expected_cidr(t) for t in texts]
 
 
 def test_cidr_matches_ipaddress_module(spark):
@@ -96,7 +96,7 @@ def test_sql_functions_agree_with_dataframe_form(spark):
     ).collect()
     assert via_sql == via_df
     for (ip, network), row in zip(rows, via_df):
-        n = reference_ip(ip)
-        c = reference_cidr(network)
+        n = expected_ip(ip)
+        c = expected_cidr(network)
         assert row.s == (n is not None and c is not None and c[1] < n < c[2])
         assert row.i == (n is not None and c is not None and c[1] <= n <= c[2])
