@@ -55,3 +55,25 @@ def test_results_page_bounds(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     rows = report_tables.results_page(spark, folder, offset=100, count=100).collect()
     assert len(rows) == 20 and rows == sorted(rows, key=lambda r: r.id)
+
+
+def test_files_in_three_tables_out(spark, scratch):
+    from fixtures import GEO_LINES, PURCHASE_LINES
+
+    from spendmap.sources import jdbc
+
+    base = os.path.join(scratch, "files-in")
+    os.makedirs(base, exist_ok=True)
+    with open(os.path.join(base, "purchases.csv"), "w") as fh:
+        fh.write("\n".join(PURCHASE_LINES) + "\n")
+    with open(os.path.join(base, "geo.csv"), "w") as fh:
+        fh.write("\n".join(GEO_LINES) + "\n")
+    url = batch.local_database_url()
+    batch.create_result_tables(spark, url)
+    batch.run_report_files(spark, os.path.join(base, "purchases.csv"), os.path.join(base, "geo.csv"), url)
+    cats = {r.category: r.sales_count for r in jdbc.read_table(spark, url, "sales_by_category").collect()}
+    assert cats == {"food": 4, "office": 4, "kids": 3, "books": 1}
+    products = jdbc.read_table(spark, url, "sales_by_product").count()
+    assert products == 8
+    countries = {r.country_id: r.sum for r in jdbc.read_table(spark, url, "sales_total_by_country").collect()}
+    assert countries == {"600": 1536.0, "300": 32.0, "200": 18.0, "100": 1.0}
