@@ -22,9 +22,7 @@ def quarantine_purchase_lines(
 ) -> DataFrame:
     """Bad lines with their reason, written to a quarantine folder and read back."""
     path = quarantine_path or work_folder(spark, "purchase_quarantine")
-    purchases.quarantine_lines(tables.purchase_drop_lines(spark, folder)).write.mode(
-        "overwrite"
-    ).parquet(path)
+    purchases.quarantine_lines(tables.purchase_drop_lines(spark, folder)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -76,9 +74,10 @@ def ingest_drop(
     file each row came from, so it records itself which contents were loaded:
     a file whose fingerprint is already present (a reload or a redelivered
     copy under another name) adds nothing, and within one drop only the first
-    file of each fingerprint loads. Partitions are written with dynamic
-    overwrite, so rerunning the same merge rewrites the same partitions and
-    the result is unchanged. Bad lines go to ``quarantine_path``.
+    file of each fingerprint loads. Only new keys are appended, so rerunning
+    the same merge writes nothing and nothing is rewritten or deleted; a
+    failed run commits nothing and the next run loads the same files. Bad
+    lines of the loaded files go to ``quarantine_path``, keyed the same way.
     """
     prints = file_fingerprints(drop_lines)
     history = _read_history(spark, history_path)
@@ -93,21 +92,17 @@ def ingest_drop(
     )
     good = purchases.read_purchases(drop_lines, keep=("file_name",))
     new_rows = good.join(first, "file_name").select(*PURCHASE_COLUMNS, "load_key")
-    new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "load_key"
-    ).parquet(history_path)
+    new_rows.write.mode("append").partitionBy("load_key").parquet(history_path)
     bad = purchases.quarantine_lines(drop_lines).join(first, "file_name")
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "load_key"
-    ).parquet(quarantine_path)
+    bad.write.mode("append").partitionBy("load_key").parquet(quarantine_path)
     return spark.read.parquet(history_path)
 
 
 def seed_history(history: DataFrame, history_path: str, key: str = "history") -> None:
-    """Write existing purchase rows as the first partition of a history table."""
-    history.select(*PURCHASE_COLUMNS, F.lit(key).alias("load_key")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("load_key").parquet(history_path)
+    """Start a new history table at ``history_path`` (which must not exist) from existing rows."""
+    history.select(*PURCHASE_COLUMNS, F.lit(key).alias("load_key")).write.partitionBy(
+        "load_key"
+    ).parquet(history_path)
 
 
 def ingest_drop_into_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Structured Streaming's file sink only appends, while running aggregates need
 keyed upserts and the ingest job needs two outputs. These sinks are used from
-``foreachBatch``: each micro-batch is written into its own ``_batch``
-partition with dynamic partition overwrite. A micro-batch that is replayed
-after a failure carries the same batch id and the same rows, so it rewrites
-the same partition and nothing is counted twice.
+``foreachBatch``: each micro-batch is appended as its own ``_batch``
+partition. A micro-batch that is replayed after a failure carries the same
+batch id and the same rows; when its partition is already committed the
+replay writes nothing, so nothing is counted twice and nothing is deleted.
+File output commits per job, so a batch is either wholly present or absent.
 
 A :class:`KeyedTable` keeps, per key, the row from the latest batch that
 touched it; readers resolve that with one aggregation by key (no global sort).
@@ -23,11 +24,21 @@ from pyspark.sql import functions as F
 BATCH_COL = "_batch"
 
 
+def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """Whether the sink at ``path`` already holds micro-batch ``batch_id``."""
+    written = read_batches(spark, path)
+    if written is None:
+        return False
+    return written.where(F.col(BATCH_COL) == batch_id).select(BATCH_COL).limit(1).count() > 0
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch into its own partition, replacing a replayed one."""
-    df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(BATCH_COL).parquet(path)
+    """Append one micro-batch as its own partition, unless a replay finds it committed."""
+    if batch_committed(df.sparkSession, path, batch_id):
+        return
+    df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+        BATCH_COL
+    ).parquet(path)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
