@@ -83,13 +83,11 @@ def read_geo_file(
 ) -> DataFrame:
     """Parse a geo CSV file (or folder of them) into ``line_no, network, country_id``.
 
-    Line numbers come from ``zipWithIndex``, which numbers lines in file order
-    with one extra pass to count partition sizes; it stays distributed.
+    Lines are numbered within their file (see :mod:`spendmap.sources.lines`).
     """
-    text = spark.read.text(path)
-    numbered = text.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0][0]))
-    lines = spark.createDataFrame(numbered, "line_no long, line string")
-    return parse_geo_lines(lines, country_field)
+    from spendmap.sources.lines import read_numbered_lines
+
+    return parse_geo_lines(read_numbered_lines(spark, path), country_field)
 
 
 def save_geo_table(spark: SparkSession, blocks: DataFrame, table_name: str) -> DataFrame:

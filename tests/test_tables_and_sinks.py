@@ -77,3 +77,25 @@ def test_files_in_three_tables_out(spark, scratch):
     assert products == 8
     countries = {r.country_id: r.sum for r in jdbc.read_table(spark, url, "sales_total_by_country").collect()}
     assert countries == {"600": 1536.0, "300": 32.0, "200": 18.0, "100": 1.0}
+
+
+def test_numbered_lines_across_split_files(spark, scratch):
+    from spendmap.sources.lines import read_numbered_lines
+
+    base = os.path.join(scratch, "numbered")
+    os.makedirs(base, exist_ok=True)
+    # Made-up text files: one large enough to be split into several partitions.
+    expected = {}
+    for name, n in (("a.txt", 120_000), ("b.txt", 7), ("c.txt", 1)):
+        lines = [f"{name}-line-{i}" for i in range(1, n + 1)]
+        with open(os.path.join(base, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected.update({(name, i + 1): text for i, text in enumerate(lines)})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_numbered_lines(spark, base)
+        assert df.rdd.getNumPartitions() > 3
+        got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == expected
