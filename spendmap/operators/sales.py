@@ -32,6 +32,35 @@ def rank_rows(
     return df.withColumn(rank_col, F.row_number().over(w))
 
 
+def rank_all(
+    df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None
+) -> DataFrame:
+    """Number every row 1..k in a total ``order`` without gathering them in one task.
+
+    Rows are range-partitioned on the order and sorted within each
+    partition; a row's rank is its position in its partition plus the rows
+    of all earlier partitions. The per-partition counts form a table bounded
+    by the number of partitions. The range-partitioned table is materialised
+    first so both uses see the same partition boundaries. ``order`` must be a
+    total order (end with a unique key) for the ranks to be deterministic.
+    """
+    from spendmap.operators.geo import materialize
+
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("_part", F.shiftright("_id", 33)).withColumn(
+        "_pos", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    ranked = ranged.join(F.broadcast(offsets.select("_part", "_first", "_before")), "_part")
+    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    return ranked.withColumn(rank_col, rank).drop("_id", "_part", "_pos", "_first", "_before")
+
+
 def top_n_per_group(
     df: DataFrame,
     group_cols: list[str],
@@ -76,7 +105,7 @@ def category_ranking(purchases: DataFrame, n: int | None = None) -> DataFrame:
     """
     counts = category_counts(purchases)
     if n is None:
-        ranked = rank_rows(counts, category_order())
+        ranked = rank_all(counts, category_order())
     else:
         ranked = top_n(counts, category_order(), n)
     return ranked.select(F.col("rank").cast("int"), "category", "sales_count")

@@ -177,3 +177,16 @@ def test_disjoint_geo_ranges_whole_file(spark, data_root):
             else:
                 segs.append([a, nxt - 1, label])
     assert got == [tuple(s) for s in segs]
+
+
+def test_rank_all_matches_sorted_order(spark):
+    from spendmap.operators.sales import rank_all
+
+    rng = random.Random(5)
+    # Made-up keys with many tied counts and a null key.
+    rows = [(f"k{i}", rng.randrange(20)) for i in range(5000)] + [(None, 7)]
+    df = spark.createDataFrame(rows, "key string, n long")
+    order = [F.col("n").desc(), F.col("key").asc_nulls_last()]
+    got = [(r.key, r.rank) for r in rank_all(df, order, partitions=7).collect()]
+    expected = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+    assert sorted(got, key=lambda x: x[1]) == [(k, i + 1) for i, (k, _) in enumerate(expected)]
