@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmap.operators import geo as geo_ops
 from spendmap.operators import sales, spend
 from spendmap.operators.behaviour import SKETCH_LG_K, event_day
 from spendmap.plans import common

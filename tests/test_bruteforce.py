@@ -190,3 +190,16 @@ def test_rank_all_matches_sorted_order(spark):
     got = [(r.key, r.rank) for r in rank_all(df, order, partitions=7).collect()]
     expected = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
     assert sorted(got, key=lambda x: x[1]) == [(k, i + 1) for i, (k, _) in enumerate(expected)]
+
+
+def test_merge_adjacent_ranges_long_chains(spark):
+    from spendmap.operators.geo import merge_adjacent_ranges
+
+    # Made-up ranges: a chain of 300 adjacent ranges with one label, a gap,
+    # then alternating labels that must stay separate.
+    rows = [(i * 10, i * 10 + 9, 1) for i in range(300)]
+    rows += [(5000 + i * 10, 5000 + i * 10 + 9, 1 + i % 2) for i in range(20)]
+    df = spark.createDataFrame(rows, "range_lo long, range_hi long, country_id int")
+    got = sorted(tuple(r) for r in merge_adjacent_ranges(df, ("country_id",)).collect())
+    expected = [(0, 2999, 1)] + [(5000 + i * 10, 5000 + i * 10 + 9, 1 + i % 2) for i in range(20)]
+    assert got == sorted(expected)
