@@ -28,7 +28,10 @@ def test_category_counts_restart(spark, scratch):
     first = [("a", 1.0, 1, "x", "1.1.1.1"), ("b", 2.0, 2, None, None), ("c", 3.0, 3, "x", "1.1.1.2")]
     second = [("d", 1.0, 4, "y", "1.1.1.3"), ("e", 1.0, 5, "x", "1.1.1.3"), ("e", 1.0, 5, "x", "1.1.1.3")]
     land(spark, landing, first, "f1")
-    stream = lambda: jobs.read_stream(spark, landing + "/*/*.parquet", SCHEMA, 1)
+
+    def stream():
+        return jobs.read_stream(spark, landing + "/*/*.parquet", SCHEMA, 1)
+
     jobs.run_until_caught_up(jobs.category_counts(stream(), sink, os.path.join(base, "ckpt")))
     got = {r.category: r.sales_count for r in sink.read(spark, "category string, sales_count long").collect()}
     assert got == {"x": 2, None: 1}
