@@ -107,15 +107,15 @@ def longest_prefix_segments(
         "bucket", "piece_lo", "piece_hi", "line_no", "network", "country_id",
         "prefix_len", "range_lo", "range_hi",
     )
-    points = (
-        pieces.select("bucket", F.col("piece_lo").alias("p"))
-        .union(pieces.select("bucket", (F.col("piece_hi") + 1).alias("p")))
-        .distinct()
+    # Boundary points may repeat; a repeated point only yields an empty
+    # segment, which is dropped, so no separate de-duplication shuffle is needed.
+    points = pieces.select("bucket", F.col("piece_lo").alias("p")).union(
+        pieces.select("bucket", (F.col("piece_hi") + 1).alias("p"))
     )
     by_bucket = Window.partitionBy("bucket").orderBy("p")
     segments = (
         points.withColumn("next_p", F.lead("p").over(by_bucket))
-        .where(F.col("next_p").isNotNull())
+        .where(F.col("next_p") > F.col("p"))
         .select("bucket", F.col("p").alias("seg_lo"), (F.col("next_p") - 1).alias("seg_hi"))
     )
     # The blocks covering a segment are among the aligned CIDRs containing its
