@@ -79,3 +79,39 @@ def test_change_log_order_does_not_matter(spark, scratch):
     wschema = "id long, act string, category string, title string, sales_count long, changed_at timestamp, change_id long"
     got = sorted(tuple(r) for r in jobs.apply_winners(rows, winners.read(spark, wschema)).collect())
     assert got == [(1, "n", "t2", 20), (3, "c", "z", 3), (9, "new", "t9", 9)]
+
+
+def test_purchase_ingest_restart_exactly_once(spark, scratch):
+    base = new_dir(scratch, "ingest")
+    landing = os.path.join(base, "landing")
+    schema = jobs.DROP_LINE_SCHEMA
+    # Made-up landed files, including a header line and a malformed line.
+    files = {
+        "f1": [("f1.csv", "2026-01-02 00:00:00", 1, "good,sum,timestamp,category,ip"),
+               ("f1.csv", "2026-01-02 00:00:00", 2, "a,1.5,10,x,1.1.1.1")],
+        "f2": [("f2.csv", "2026-01-03 00:00:00", 1, "b,2,20,y,1.1.1.2"),
+               ("f2.csv", "2026-01-03 00:00:00", 2, "c,2,30")],
+        "f3": [("f3.csv", "2026-01-04 00:00:00", 1, "d,3,40,z,")],
+    }
+
+    def land_lines(name):
+        spark.createDataFrame(files[name], "file_name string, landed_at string, line_no long, line string") \
+            .withColumn("landed_at", F.to_timestamp("landed_at")).coalesce(1).write.parquet(os.path.join(landing, name))
+
+    good, bad = AppendTable(os.path.join(base, "good")), AppendTable(os.path.join(base, "bad"))
+    ckpt = os.path.join(base, "ckpt")
+
+    def run():
+        stream = jobs.read_stream(spark, landing + "/*/*.parquet", schema, 1)
+        jobs.run_until_caught_up(jobs.purchase_ingest(stream, good, bad, ckpt))
+
+    land_lines("f1")
+    land_lines("f2")
+    run()
+    land_lines("f3")
+    run()
+    run()
+    rows = good.read(spark, "file_name string, line_no long, " + SCHEMA).collect()
+    assert sorted((r.file_name, r.line_no) for r in rows) == [("f1.csv", 2), ("f2.csv", 1), ("f3.csv", 1)]
+    quarantined = bad.read(spark, "file_name string, line_no long, line string, reason string").collect()
+    assert sorted((r.file_name, r.reason) for r in quarantined) == [("f1.csv", "amount"), ("f2.csv", "field_count")]
