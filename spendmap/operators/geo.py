@@ -202,7 +202,9 @@ def materialize(df: DataFrame) -> DataFrame:
     it. Without one it is cached and counted; a lost block is then
     recomputed from its (short) lineage.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    from spendmap.session import configured_checkpoint_dir
+
+    if configured_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     cached = df.cache()
     cached.count()

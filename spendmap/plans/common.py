@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmap.operators.geo import GeoIndex, with_ip_num
+from spendmap.session import application_id
 from spendmap.sources import geo, tables
 
 
@@ -43,7 +44,7 @@ def geo_index(
     application and folder and reused by every job; call
     :func:`clear_geo_indexes` after replacing the file.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), inclusive, country_field)
+    key = (application_id(spark), folder.rstrip("/"), inclusive, country_field)
     index = _INDEXES.get(key)
     if index is None:
         index = GeoIndex(parse_blocks(spark, folder, country_field), inclusive=inclusive)

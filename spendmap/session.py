@@ -22,10 +22,20 @@ RECOMMENDED_CONF = {
 
 def configured_checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder, or None when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            root = None
     return root.rstrip("/") if root else None
 
 
+def application_id(spark: SparkSession) -> str:
+    """Identifier of the running application."""
+    return spark.conf.get("spark.app.id", None) or spark.conf.get("spark.app.name", "app")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for work files: the checkpoint folder, else the warehouse folder."""
     root = configured_checkpoint_dir(spark)
