@@ -17,21 +17,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendmap.functions.sql_functions import register_ip_functions
-from spendmap.operators.geo import materialize
 from spendmap.sources import geo, tables
 
 PURCHASES_VIEW = "purchase_ips"
 BLOCKS_VIEW = "country_blocks"
+RANGES_VIEW = "country_block_ranges"
+
+# Numeric ranges of the blocks, cached once: SQL functions are inlined, so
+# computing them inside the report statement would repeat the CIDR parse in
+# every expression that uses the bounds.
+BLOCK_RANGES_SQL = f"""
+CACHE TABLE {RANGES_VIEW} AS
+SELECT country_id, cidr_lo(network) AS lo, cidr_hi(network) AS hi
+FROM {BLOCKS_VIEW}
+"""
 
 TOP_COUNTRIES_ALL_BLOCKS_SQL = f"""
 WITH addresses AS (
   SELECT amount, ip_num(ip) AS n FROM {PURCHASES_VIEW}
 ),
-block_ranges AS (
-  SELECT country_id, cidr_lo(network) AS lo, cidr_hi(network) AS hi FROM {BLOCKS_VIEW}
-),
 block_bucket_lists AS (
-  SELECT country_id, lo, hi, block_buckets(lo, hi) AS buckets FROM block_ranges WHERE lo IS NOT NULL
+  SELECT country_id, lo, hi, block_buckets(lo, hi) AS buckets FROM {RANGES_VIEW} WHERE lo IS NOT NULL
 ),
 block_buckets AS (
   SELECT country_id, lo, hi, bucket FROM block_bucket_lists LATERAL VIEW explode(buckets) b AS bucket
@@ -52,6 +58,8 @@ def register_views(spark: SparkSession, purchases: DataFrame, blocks: DataFrame)
     purchases.select("ip", "amount").createOrReplaceTempView(PURCHASES_VIEW)
     blocks.select("country_id", "network").createOrReplaceTempView(BLOCKS_VIEW)
     register_ip_functions(spark)
+    spark.catalog.dropTempView(RANGES_VIEW)
+    spark.sql(BLOCK_RANGES_SQL)
 
 
 def top_countries_all_blocks_sql(spark: SparkSession, n: int = 10) -> DataFrame:
@@ -64,7 +72,7 @@ def top_countries_sql(spark: SparkSession, folder: str, n: int = 10) -> DataFram
     register_views(
         spark,
         tables.purchase_events(spark, folder),
-        materialize(geo.parse_geo_lines(tables.geo_block_lines(spark, folder))),
+        geo.parse_geo_lines(tables.geo_block_lines(spark, folder)),
     )
     return top_countries_all_blocks_sql(spark, n)
 
