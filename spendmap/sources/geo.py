@@ -29,11 +29,6 @@ def strip_one_cr(line):
     return F.regexp_replace(line, r"\r\z", "")
 
 
-def geo_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``fields``: the line split on commas after dropping one trailing CR."""
-    return lines.withColumn("fields", F.split(strip_one_cr(F.col(line_col)), ",", -1))
-
-
 def country_from_field(fields, index: int):
     """Integer value of field ``index`` when it is a strict 32-bit integer, else null."""
     raw = F.get(fields, index)
