@@ -157,3 +157,10 @@ def top_products_by_spend(purchases: DataFrame, n: int = 10) -> DataFrame:
         n,
     )
     return ranked.select("category", F.col("rank").cast("int"), "good", "total", "purchases")
+
+
+def flatten_products(nested: DataFrame) -> DataFrame:
+    """Flat ``category, rank, good, sales_count`` rows from nested per-category product lists."""
+    return nested.select("category", F.inline("products")).select(
+        "category", "rank", "good", "sales_count"
+    )

@@ -108,3 +108,12 @@ def test_dense_keys_and_shuffled_join_give_same_totals(spark):
         assert totals(spend.spend_by_country(p, idx)) == expected, options
         assert totals(spend.spend_by_country_all(p, idx)) == {600: 1536, 300: 32, 200: 18, 100: 3}, options
         assert idx.semi(p).count() == 6 and idx.anti(p).count() == 6
+
+
+def test_nested_products_round_trip(spark, data_root):
+    import os
+
+    p = spark.read.parquet(os.path.join(data_root, "odd", "purchase_events.parquet"))
+    flat = sorted(map(repr, map(tuple, sales.top_products(p, 10).collect())))
+    again = sorted(map(repr, map(tuple, sales.flatten_products(sales.top_products_nested(p, 10)).collect())))
+    assert flat == again
