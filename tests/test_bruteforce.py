@@ -203,3 +203,39 @@ def test_merge_adjacent_ranges_long_chains(spark):
     got = sorted(tuple(r) for r in merge_adjacent_ranges(df, ("country_id",)).collect())
     expected = [(0, 2999, 1)] + [(5000 + i * 10, 5000 + i * 10 + 9, 1 + i % 2) for i in range(20)]
     assert got == sorted(expected)
+
+
+def test_geo_index_matches_brute_force_on_random_blocks(spark):
+    from spendmap.operators.geo import GeoIndex
+
+    rng = random.Random(17)
+    blocks_, lines = [], 0
+    for _ in range(120):
+        p = rng.choice([8, 10, 12, 16, 20, 24, 28, 30, 31, 32, rng.randrange(8, 33)])
+        base = rng.randrange(2**32)
+        size = 2 ** (32 - p)
+        lo = base - base % size
+        for _ in range(1 + (rng.random() < 0.2)):  # some ranges repeat with another country
+            lines += 1
+            blocks_.append((lines, f"{ipaddress.IPv4Address(lo)}/{p}", rng.randrange(1, 9), p, lo, lo + size - 1))
+    addrs = [rng.randrange(2**32) for _ in range(400)]
+    for _, _, _, _, lo, hi in blocks_[:60]:
+        addrs += [lo, hi, lo + 1, max(hi - 1, 0)]
+    bdf = spark.createDataFrame(
+        blocks_, "line_no long, network string, country_id int, prefix_len int, range_lo long, range_hi long"
+    )
+    adf = spark.createDataFrame([(i, a) for i, a in enumerate(addrs)], "rid long, ip_num long")
+    for inclusive in (False, True):
+        inside = [
+            [b for b in blocks_ if (b[4] <= a <= b[5] if inclusive else b[4] < a < b[5])] for a in addrs
+        ]
+        expected_best = {
+            i: min((-b[3], b[2], b[0]) for b in found)[1] for i, found in enumerate(inside) if found
+        }
+        expected_pairs = sorted((i, b[0]) for i, found in enumerate(inside) for b in found)
+        for dense in (16, 3):
+            idx = GeoIndex(bdf, inclusive=inclusive, dense_entries=dense)
+            got_best = {r.rid: r.country_id for r in idx.locate(adf, columns=("country_id",)).collect()}
+            assert got_best == expected_best, (inclusive, dense)
+            got_pairs = sorted((r.rid, r.line_no) for r in idx.pairs(adf, columns=("line_no",)).collect())
+            assert got_pairs == expected_pairs, (inclusive, dense)
