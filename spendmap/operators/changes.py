@@ -9,8 +9,9 @@ the same row.
 
 Each operation returns the table as it is afterwards instead of mutating
 storage, so callers write the result to a table other than the one they
-read. Every operation is a join or aggregation keyed by ``id`` or
-``change_id``, so it partitions by key and never needs a global order.
+read. Every operation except paging is a join or aggregation keyed by
+``id`` or ``change_id``, so it partitions by key; paging orders by id with a
+bounded top-n, or a distributed ranking for deep pages.
 """
 
 from __future__ import annotations
@@ -76,13 +77,24 @@ def count_rows(rows: DataFrame, predicate: Column | None = None) -> DataFrame:
     return rows.agg(F.count(F.lit(1)).alias("all_rows"), matching.alias("matching"))
 
 
+# Pages starting beyond this many rows are cut from a distributed ranking.
+DEEP_PAGE_OFFSET = 100_000
+
+
 def page(rows: DataFrame, offset: int = 100, count: int = 100) -> DataFrame:
     """Rows ``offset+1 .. offset+count`` in id order.
 
-    Plans as a per-partition top-(offset+count) followed by a small merge, so
-    only ``offset+count`` rows per partition leave the executors.
+    Early pages plan as a per-partition top-(offset+count) followed by a
+    small merge. Deeper pages would send offset+count rows per partition to
+    one task, so they are cut from a distributed ranking instead (range
+    partitioning by id, positions within partitions, per-partition offsets).
     """
-    return rows.orderBy("id").offset(offset).limit(count)
+    if offset + count <= DEEP_PAGE_OFFSET:
+        return rows.orderBy("id").offset(offset).limit(count)
+    from spendmap.operators.sales import rank_all
+
+    ranked = rank_all(rows, [F.col("id").asc()], rank_col="_row")
+    return ranked.where((F.col("_row") > offset) & (F.col("_row") <= offset + count)).drop("_row")
 
 
 def delete_rows(rows: DataFrame, changes: DataFrame) -> DataFrame:
