@@ -18,6 +18,7 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     joins with one row for each node, which Spark can split.
     """
     star = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    star = stored(star, name)  # each round reads its edges several times
     previous = None
     while True:
         both = star.union(star.select(F.col("b").alias("a"), F.col("a").alias("b")))
