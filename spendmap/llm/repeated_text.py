@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from spendmap.llm.storage import stored
 from spendmap.llm.textbatch import TextBlock, range_hashes, slices
-from spendmap.operators.geo import broadcast_if_small
 from spendmap.sources.tables import load_table
 
 LENGTH = 400
@@ -33,7 +32,8 @@ REACH = LENGTH - ANCHOR_BYTES
 GROUP_SUFFIXES = 20_000
 STEP = 20
 BATCH_SUFFIXES = 20_000
-BROADCAST_ROWS = 500_000
+# Anchors or spans to look up, up to which their table is broadcast instead of shuffling the texts to it.
+BROADCAST_ENTRIES = 500_000
 
 RUN = "anchor long, context long, text_key long, place int, nearest int, farthest int"
 
@@ -248,6 +248,12 @@ def _induced_spans(suffixes: DataFrame) -> DataFrame:
     return ordered.mapInArrow(induce, "text_key long, first int, end int")
 
 
+def _broadcast_if_few(table: DataFrame, entries: str) -> DataFrame:
+    """Broadcast a stored table with an array column if all its arrays together are small."""
+    total = table.agg(F.sum(F.size(entries))).first()[0] or 0
+    return F.broadcast(table) if total <= BROADCAST_ENTRIES else table
+
+
 def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """For every text with repeats, ``text_key`` (its hash) and ``spans``: ranges of bytes to remove."""
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
@@ -272,7 +278,7 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     run = F.struct("anchor", "run.place", "run.nearest", "run.farthest", (F.col("n") > 1).alias("known"),
                    (F.col("contexts") > GROUP_SUFFIXES).alias("many"))
     asked = contexts.where("contexts > 1").groupBy(F.col("run.text_key").alias("text_key")).agg(F.collect_list(run).alias("runs"))
-    asked, _ = broadcast_if_small(stored(asked, "asked-anchors"), BROADCAST_ROWS)
+    asked = _broadcast_if_few(stored(asked, "asked-anchors"), "runs")
     induced = _induced_spans(_suffixes(texts, asked))
     return whole.union(induced).groupBy("text_key").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
@@ -290,7 +296,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: list[str] | None =
     stays empty, and columns with the names of new ones are replaced.
     """
     spans = stored(repeated_spans(docs, text), "repeated-spans")
-    spans, _ = broadcast_if_small(spans, BROADCAST_ROWS)
+    spans = _broadcast_if_few(spans, "spans")
     carried = list(docs.columns if keep is None else keep)
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
     source = docs.select(*carried, content.alias("_whole"), F.xxhash64(content).alias("text_key"))
