@@ -107,37 +107,26 @@ def _sessions(df: DataFrame, keys: list[str], start: str, end: str, gap_ms: int)
     )
 
 
-def buyer_sessions(
-    purchases: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = HOUR_MS
-) -> DataFrame:
+def buyer_sessions(purchases: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions per valid buyer address: runs of purchases with no gap over ``gap_ms``.
 
-    Skew-safe in two passes with two shuffles. First, sessions are cut inside
-    (address, time chunk) groups, so a hot address is spread over all its
-    chunks. Second, chunk-local sessions of an address are stitched where the
-    gap across a chunk edge is small. An address has at most (time span / gap)
-    sessions, so the second pass is bounded by the time span, not by the
-    address's row count, and it sorts only the small local-session table.
+    Purchases of an address within one time slot of ``gap_ms`` always belong to
+    one session, so they are summed first, in every task, and only the slots
+    are put in order. An address has at most (time span / gap) of them, however
+    many purchases it makes.
     """
-    points = (
+    slots = (
         with_columns_once(purchases.select("ip", "event_ts", "amount"), {"ip_num": ipf.ipv4_to_long("ip")})
         .where(F.col("ip_num").isNotNull())
-        .withColumn("chunk", F.floor(F.col("event_ts") / chunk_ms))
-        .withColumn("_end", F.col("event_ts"))
-    )
-    local = (
-        _sessions(points, ["ip_num", "chunk"], "event_ts", "_end", gap_ms)
-        .groupBy("ip_num", "chunk", "_sid")
+        .groupBy("ip_num", F.floor(F.col("event_ts") / gap_ms).alias("_slot"))
         .agg(
             F.min("event_ts").alias("s_start"),
             F.max("event_ts").alias("s_end"),
             F.count(F.lit(1)).alias("n"),
             F.sum("amount").alias("amt"),
         )
-        .drop("_sid")
     )
-    stitched = _sessions(local, ["ip_num"], "s_start", "s_end", gap_ms)
-    return stitched.groupBy("ip_num", "_sid").agg(
+    return _sessions(slots, ["ip_num"], "s_start", "s_end", gap_ms).groupBy("ip_num", "_sid").agg(
         F.min("s_start").alias("session_start"),
         F.max("s_end").alias("session_end"),
         F.sum("n").alias("purchases"),
@@ -164,9 +153,12 @@ def approx_amount_quantiles(purchases: DataFrame) -> DataFrame:
 
 
 def approx_distinct_products(purchases: DataFrame) -> DataFrame:
-    """Estimated distinct products and exact purchases per category."""
+    """Estimated distinct products and exact purchases per category.
+
+    The sketch skips empty text, so every name enters it behind a dot.
+    """
     return purchases.groupBy("category").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("good", SKETCH_LG_K)).alias("products"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("."), "good"), SKETCH_LG_K)).alias("products"),
         F.count(F.lit(1)).alias("purchases"),
     )
 

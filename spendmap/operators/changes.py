@@ -77,24 +77,17 @@ def count_rows(rows: DataFrame, predicate: Column | None = None) -> DataFrame:
     return rows.agg(F.count(F.lit(1)).alias("all_rows"), matching.alias("matching"))
 
 
-# Pages starting beyond this many rows are cut from a distributed ranking.
-DEEP_PAGE_OFFSET = 100_000
-
-
 def page(rows: DataFrame, offset: int = 100, count: int = 100) -> DataFrame:
     """Rows ``offset+1 .. offset+count`` in id order.
 
-    Early pages plan as a per-partition top-(offset+count) followed by a
-    small merge. Deeper pages would send offset+count rows per partition to
-    one task, so they are cut from a distributed ranking instead (range
-    partitioning by id, positions within partitions, per-partition offsets).
+    Cut from a distributed ranking (range partitioning by id, positions within
+    partitions, per-partition offsets), so a deep page costs no more than an
+    early one and only the page itself is sorted at the end.
     """
-    if offset + count <= DEEP_PAGE_OFFSET:
-        return rows.orderBy("id").offset(offset).limit(count)
     from spendmap.operators.sales import rank_all
 
-    ranked = rank_all(rows, [F.col("id").asc()], rank_col="_row")
-    return ranked.where((F.col("_row") > offset) & (F.col("_row") <= offset + count)).drop("_row")
+    ranked = rank_all(rows, [F.col("id").asc()], rank_col="_row", rank_type="long")
+    return ranked.where((F.col("_row") > offset) & (F.col("_row") <= offset + count)).drop("_row").orderBy("id")
 
 
 def delete_rows(rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -33,7 +33,11 @@ def rank_rows(
 
 
 def rank_all(
-    df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None
+    df: DataFrame,
+    order: list[Column],
+    rank_col: str = "rank",
+    partitions: int | None = None,
+    rank_type: str = "int",
 ) -> DataFrame:
     """Number every row 1..k in a total ``order`` without gathering them in one task.
 
@@ -42,7 +46,8 @@ def rank_all(
     of all earlier partitions. The per-partition counts form a table bounded
     by the number of partitions. The range-partitioned table is materialised
     first so both uses see the same partition boundaries. ``order`` must be a
-    total order (end with a unique key) for the ranks to be deterministic.
+    total order (end with a unique key) for the ranks to be deterministic. Use
+    ``rank_type="long"`` for tables that can pass 2^31 rows.
     """
     from spendmap.operators.geo import materialize
 
@@ -57,7 +62,7 @@ def rank_all(
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     ranked = ranged.join(F.broadcast(offsets.select("_part", "_first", "_before")), "_part")
-    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    rank = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast(rank_type)
     return ranked.withColumn(rank_col, rank).drop("_id", "_part", "_pos", "_first", "_before")
 
 

@@ -2,11 +2,11 @@
 
 Structured Streaming's file sink only appends, while running aggregates need
 keyed upserts and the ingest job needs two outputs. These sinks are used from
-``foreachBatch``: each micro-batch is appended as its own ``_batch``
-partition. A micro-batch that is replayed after a failure carries the same
-batch id and the same rows; when its partition is already committed the
-replay writes nothing, so nothing is counted twice and nothing is deleted.
-File output commits per job, so a batch is either wholly present or absent.
+``foreachBatch``: each attempt at a micro-batch is appended as its own
+partition, and a one-row commit record is written last. Readers only see
+committed attempts. If a crash leaves half an attempt, the replay, which has the
+same batch id and rows, writes a new one; if the batch was committed, the replay
+writes nothing. Nothing is counted twice, lost or deleted.
 
 A :class:`KeyedTable` keeps, per key, the row from the latest batch that
 touched it; readers resolve that with one aggregation by key (no global sort).
@@ -15,6 +15,7 @@ An :class:`AppendTable` keeps every row of every batch once.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -22,31 +23,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch"
+ATTEMPT_COL = "_attempt"
+# Spark's readers skip this folder when they list the table's partitions.
+COMMITS = "_commits"
 
 
-def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether the sink at ``path`` already holds micro-batch ``batch_id``."""
-    written = read_batches(spark, path)
-    if written is None:
-        return False
-    return written.where(F.col(BATCH_COL) == batch_id).select(BATCH_COL).limit(1).count() > 0
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    """One attempt for each committed micro-batch."""
+    written = _read_if_written(spark, f"{path}/{COMMITS}")
+    return None if written is None else written.groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one micro-batch as its own partition, unless a replay finds it committed."""
-    if batch_committed(df.sparkSession, path, batch_id):
+    """Append one micro-batch, unless a replay finds it committed."""
+    spark = df.sparkSession
+    done = _commits(spark, path)
+    if done is not None and not done.where(F.col(BATCH_COL) == batch_id).isEmpty():
         return
-    df.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
-        BATCH_COL
-    ).parquet(path)
+    attempt = uuid.uuid4().hex
+    marks = {BATCH_COL: F.lit(batch_id).cast("long"), ATTEMPT_COL: F.lit(f"a{attempt}")}
+    df.withColumns(marks).write.mode("append").partitionBy(*marks).parquet(path)
+    record = spark.range(1).select(*[value.alias(name) for name, value in marks.items()])
+    record.coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """All batches written so far, or None when nothing was written yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+    """All committed batches, or None when no rows were written yet."""
+    rows, done = _read_if_written(spark, path), _commits(spark, path)
+    if rows is None or done is None:
         return None
+    return rows.join(done, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL)
 
 
 @dataclass

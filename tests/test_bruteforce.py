@@ -21,7 +21,7 @@ def test_buyer_sessions_skewed_address(spark):
         rows.append(("g", float(rng.randrange(100)), ts, "c", ip))
     rows += [("g", 1.0, 0, "c", "bad ip"), ("g", 1.0, 5, "c", None)]
     df = spark.createDataFrame(rows, "good string, amount double, event_ts long, category string, ip string")
-    got = sorted(tuple(r) for r in behaviour.buyer_sessions(df, chunk_ms=600_000).collect())
+    got = sorted(tuple(r) for r in behaviour.buyer_sessions(df).collect())
 
     per_ip = defaultdict(list)
     for _, amount, ts, _, ip in rows:

@@ -108,11 +108,6 @@ def test_deep_pages_match_early_pages(spark):
     rows = spark.createDataFrame(
         [(i * 3 + 1, "c", f"t{i}", i) for i in range(3000)], "id long, category string, title string, sales_count long"
     )
-    saved = changes.DEEP_PAGE_OFFSET
-    try:
-        changes.DEEP_PAGE_OFFSET = 10
-        deep = [tuple(r) for r in changes.page(rows, 1234, 50).orderBy("id").collect()]
-    finally:
-        changes.DEEP_PAGE_OFFSET = saved
-    early = [tuple(r) for r in changes.page(rows, 1234, 50).collect()]
+    deep = [tuple(r) for r in changes.page(rows, 1234, 50).collect()]
+    early = [tuple(r) for r in rows.orderBy("id").offset(1234).limit(50).collect()]
     assert deep == early and len(deep) == 50 and deep[0][0] == 1234 * 3 + 1
