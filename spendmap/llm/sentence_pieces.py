@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,9 +24,11 @@ from spendmap.sources.tables import load_table
 
 MARKER = "▁"
 WORD = re.compile(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+")
+# The same, with line breaks apart: for models whose pieces hold none, so that bytes stand for them.
+WORD_IN_LINE = re.compile(f"{MARKER}+[^{MARKER}\n]*|\n|[^{MARKER}\n]+")
 UNIGRAM, BPE = 1, 2
 UNKNOWN, CONTROL, USER_DEFINED = 2, 3, 4
-CACHE_WORDS = 400_000
+CACHE_WORDS = 150_000
 
 
 def _merges(pieces: list[str], scores: list[float]) -> list[tuple[str, str]]:
@@ -100,12 +103,12 @@ class PieceCodec:
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+        # A few threads for each task: other tasks share the machine, and every thread keeps memory of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
+        os.environ.setdefault("RAYON_NUM_THREADS", "2")
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
         rules = proto.normalizer_spec
-        self.tokenizer = build_tokenizer(model)
-        self.word_tokenizer = build_tokenizer(model, normalise=False)
         self.original = SentencePieceProcessor(model_proto=model)
         # Encoding word by word needs a normaliser that only marks word starts.
         self.by_word = (
@@ -115,32 +118,64 @@ class PieceCodec:
             and not rules.remove_extra_whitespaces
             and rules.add_dummy_prefix
             and rules.escape_whitespaces
+            and any(p.piece == MARKER for p in proto.pieces)
         )
-        self.words: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of each text."""
+        # Words are normalised before they are encoded. One tokenizer is enough for them and for decoding.
+        self.tokenizer = build_tokenizer(model, normalise=not self.by_word)
+        self._forget()
+        lines_apart = proto.trainer_spec.byte_fallback and not any("\n" in p.piece for p in proto.pieces)
+        self.split = (WORD_IN_LINE if lines_apart else WORD).findall
+
+    def _forget(self) -> None:
+        """Start with no known words. The ids of word ``k`` are ``ids[starts[k] : starts[k + 1]]``."""
+        self.words: dict[str, int] = {}
+        self.ids = np.zeros(0, dtype=np.int32)
+        self.starts = np.zeros(1, dtype=np.int64)
+        self.changed: set[str] = set()
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bool]]:
+        """Token ids of all texts in a row, how many each has, and whether they decode to the same text."""
         if not self.by_word:
-            ids = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             self._check(texts, ids)
-            return ids
-        split = [WORD.findall(MARKER + t.replace(" ", MARKER)) if t else [] for t in texts]
+            same = [a == b for a, b in zip(self.decode(ids), texts, strict=True)]
+            return np.array(list(chain.from_iterable(ids)), np.int32), np.array([len(i) for i in ids], np.int64), same
+        split = [self.split(MARKER + t.replace(" ", MARKER)) if t else [] for t in texts]
         if len(self.words) > CACHE_WORDS:
-            self.words.clear()
+            self._forget()
         self._learn(set(chain.from_iterable(split)) - self.words.keys())
-        return [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
+        number = np.array([len(words) for words in split], dtype=np.int64)
+        word = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int64, int(number.sum()))
+        first, length = self.starts[word], self.starts[word + 1] - self.starts[word]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        flat = self.ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], length)]
+        bounds = np.concatenate([[0], ends[np.cumsum(number)]])
+        # Words decode independently, so a text comes back if all its words do.
+        same = [MARKER not in text and self.changed.isdisjoint(words) for text, words in zip(texts, split, strict=True)]
+        for k in (k for k, ok in enumerate(same) if not ok):
+            same[k] = self.decode([flat[bounds[k] : bounds[k + 1]].tolist()])[0] == texts[k]
+        return flat, np.diff(bounds), same
 
     def _learn(self, words: Iterable[str]) -> None:
         new = list(words)
-        ids = [e.ids for e in self.word_tokenizer.encode_batch(new, add_special_tokens=False)]
-        # A lone marker ends texts only; the library cannot encode it by itself.
-        alone = [(w[1:], i) for w, i in zip(new, ids, strict=True) if w != MARKER]
-        self._check([w for w, _ in alone], [i for _, i in alone])
-        self.words.update(zip(new, ids, strict=True))
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        # The library marks the start of a text. A word that starts a line is checked behind a line break;
+        # a lone marker occurs only at the end of a text and cannot be encoded by itself.
+        lead = self.tokenizer.token_to_id(MARKER)
+        line = [lead, self.tokenizer.token_to_id("<0x0A>")]
+        whole = [(w[1:], i) if w[0] == MARKER else ("\n" + w, line + i) for w, i in zip(new, ids, strict=True) if w != MARKER]
+        self._check([w for w, _ in whole], [i for _, i in whole])
+        self.words.update(zip(new, range(len(self.words), len(self.words) + len(new)), strict=True))
+        self.ids = np.concatenate([self.ids, np.array(list(chain.from_iterable(ids)), dtype=np.int32)])
+        sizes = np.cumsum([len(i) for i in ids], dtype=np.int64)
+        self.starts = np.concatenate([self.starts, self.starts[-1] + sizes])
+        # Decoding drops a text's first blank; a marker before each word keeps the word's own.
+        decoded = self.decode([[lead, *i] for i in ids])
+        self.changed.update(w for w, text in zip(new, decoded, strict=True) if text != w.replace(MARKER, " "))
 
     def _check(self, texts: list[str], ids: list[list[int]]) -> None:
         """Stop if the rebuilt pipeline and the SentencePiece library differ on any text."""
-        for text, ours, theirs in zip(texts, ids, self.original.encode(texts), strict=True):
+        for text, ours, theirs in zip(texts, ids, self.original.encode(texts, num_threads=1), strict=True):
             if ours != theirs:
                 raise ValueError(f"encodings differ for {text[:80]!r}: {ours[:20]} and {theirs[:20]}")
 
@@ -149,6 +184,12 @@ class PieceCodec:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
 
+@lru_cache(maxsize=1)
+def shared_codec(model: bytes) -> PieceCodec:
+    """One codec for all tasks of a worker process, with the words they have learned."""
+    return PieceCodec(model)
+
+
 def encode_pieces(
     docs: DataFrame, model_file: str, text: str = "text", keep: list[str] | None = None
 ) -> DataFrame:
@@ -163,20 +204,14 @@ def encode_pieces(
     """
     with open(model_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    made: list[PieceCodec] = []
 
     def compute(column: pa.Array) -> dict[str, object]:
-        if not made:
-            made.append(PieceCodec(shared.value))
-        texts = [t or "" for t in column.to_pylist()]
-        ids = made[0].encode(texts)
-        sizes = np.array([len(i) for i in ids], dtype=np.int64)
-        flat = np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(sizes.sum()))
+        flat, sizes, same = shared_codec(shared.value).encode([t or "" for t in column.to_pylist()])
         bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
         return {
             "token_ids": pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)),
             "n_tokens": sizes,
-            "round_trip": [a == b for a, b in zip(made[0].decode(ids), texts, strict=True)],
+            "round_trip": same,
         }
 
     return with_text_columns(docs, "token_ids array<int>, n_tokens long, round_trip boolean", compute, text, keep)
@@ -188,12 +223,9 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "token_ids", t
 
     with open(model_file, "rb") as file:
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
-    made: list[PieceCodec] = []
 
     def decode(column):
-        if not made:
-            made.append(PieceCodec(shared.value))
-        texts = made[0].decode([[] if row is None else list(row) for row in column])
+        texts = shared_codec(shared.value).decode([[] if row is None else list(row) for row in column])
         return column.__class__([None if row is None else t for row, t in zip(column, texts, strict=True)])
 
     import pandas as pd

@@ -38,7 +38,7 @@ from spendmap.sources.tables import load_table
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # Signatures that a task gathers before it sends them on.
-SEND_SIGNATURES = 2_000_000
+SEND_SIGNATURES = 500_000
 # Shingles compared in one task; larger families are compared in pairs of parts.
 PART_SHINGLES = 2_000_000
 # Documents to compare, up to which their ids are broadcast instead of shuffling the texts to them.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Odd multiplier of the polynomial hashes, and its inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
@@ -183,6 +183,7 @@ def with_text_columns(
                 arrays += [_arrow(made[f.name], f.dataType) for f in added.fields]
                 result = pa.RecordBatch.from_arrays(arrays, names=[f.name for f in schema.fields])
                 yield result.filter(result.column(where)) if where else result
+        pa.default_memory_pool().release_unused()  # the worker process may idle before its next task
 
     return source.mapInArrow(run, schema)
 
