@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmap.operators.geo import materialize
 from spendmap.session import work_folder
 from spendmap.sources import purchases, tables
-from spendmap.sources.tables import PURCHASE_COLUMNS
+from spendmap.sources.tables import PURCHASE_COLUMNS, PURCHASE_SCHEMA, read_if_written
+
+# Spark's readers skip this folder when they list the history's partitions.
+LEDGER = "_ledger"
+LEDGER_SCHEMA = "file_name string, load_key string, landed_at timestamp, load_run string"
+HISTORY_SCHEMA = f"{PURCHASE_SCHEMA}, load_run string"
 
 
 def read_purchases(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
@@ -58,11 +64,23 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     return agg.select("file_name", "landed_at", key.alias("load_key"))
 
 
-def _read_history(spark: SparkSession, history_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(history_path)
-    except AnalysisException:
-        return None
+def load_ledger(spark: SparkSession, history_path: str) -> DataFrame:
+    """Every file merged into a history, with its content key and the run that took it."""
+    written = read_if_written(spark, f"{history_path}/{LEDGER}")
+    return spark.createDataFrame([], LEDGER_SCHEMA) if written is None else written
+
+
+def read_loaded(spark: SparkSession, history_path: str, path: str, schema: str) -> DataFrame:
+    """Rows of finished runs in ``path``, the history itself or its quarantine."""
+    rows = read_if_written(spark, path)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.join(load_ledger(spark, history_path).select("load_run").distinct(), "load_run", "left_semi")
+
+
+def _record(files: DataFrame, history_path: str) -> None:
+    # One output file, so that a run's record appears as a whole or not at all.
+    files.coalesce(1).write.mode("append").parquet(f"{history_path}/{LEDGER}")
 
 
 def ingest_drop(
@@ -70,39 +88,45 @@ def ingest_drop(
 ) -> DataFrame:
     """Merge the good rows of a drop into the history at ``history_path``.
 
-    The history is partitioned by ``load_key``, the content fingerprint of the
-    file each row came from, so it records itself which contents were loaded:
-    a file whose fingerprint is already present (a reload or a redelivered
-    copy under another name) adds nothing, and within one drop only the first
-    file of each fingerprint loads. Only new keys are appended, so rerunning
-    the same merge writes nothing and nothing is rewritten or deleted; a
-    failed run commits nothing and the next run loads the same files. Bad
-    lines of the loaded files go to ``quarantine_path``, keyed the same way.
+    A ledger beside the history records the name and content key of every file
+    taken. A file whose content is known (a reload, or a copy under another
+    name) adds nothing, even if it had no good line, and of equal files in one
+    drop only the first loads. Bad lines of the loaded files go to
+    ``quarantine_path``.
+
+    Both tables are partitioned by run, and the run enters the ledger last.
+    Readers take only runs in the ledger, so rows of a run that failed half-way
+    are never seen, and the next run loads the same files in full. Run one
+    merge at a time.
     """
-    prints = file_fingerprints(drop_lines)
-    history = _read_history(spark, history_path)
-    if history is not None:
-        loaded = history.select("load_key").distinct()
-        prints = prints.join(loaded, "load_key", "left_anti")
-    # Materialised so the write below does not read the table it writes to.
-    first = materialize(
-        prints.groupBy("load_key").agg(
-            F.min_by("file_name", F.struct("landed_at", "file_name")).alias("file_name")
-        )
+    ledger = load_ledger(spark, history_path)
+    # Stored, since the ledger that these rows depend on is written below.
+    prints = materialize(file_fingerprints(drop_lines).join(ledger, ["file_name", "load_key"], "left_anti"))
+    if prints.isEmpty():
+        return read_loaded(spark, history_path, history_path, HISTORY_SCHEMA)
+    run = F.lit(f"run-{uuid.uuid4().hex}").alias("load_run")
+    first = (
+        prints.join(ledger.select("load_key").distinct(), "load_key", "left_anti")
+        .groupBy("load_key")
+        .agg(F.min_by("file_name", F.struct("landed_at", "file_name")).alias("file_name"))
     )
-    good = purchases.read_purchases(drop_lines, keep=("file_name",))
-    new_rows = good.join(first, "file_name").select(*PURCHASE_COLUMNS, "load_key")
-    new_rows.write.mode("append").partitionBy("load_key").parquet(history_path)
-    bad = purchases.quarantine_lines(drop_lines).join(first, "file_name")
-    bad.write.mode("append").partitionBy("load_key").parquet(quarantine_path)
-    return spark.read.parquet(history_path)
-
-
-def seed_history(history: DataFrame, history_path: str, key: str = "history") -> None:
+    parsed_path = work_folder(spark, "parsed_drop")
+    new_lines = drop_lines.join(first.select("file_name"), "file_name", "left_semi")
+    purchases.parse_purchase_lines(new_lines).write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    good = parsed.where(F.col("status") == "good").select(*PURCHASE_COLUMNS, run)
+    good.write.mode("append").partitionBy("load_run").parquet(history_path)
+    bad = parsed.where(F.col("status") == "bad").select("file_name", "line_no", "line", "reason", run)
+    bad.write.mode("append").partitionBy("load_run").parquet(quarantine_path)
+    _record(prints.select("file_name", "load_key", "landed_at", run), history_path)
+    return read_loaded(spark, history_path, history_path, HISTORY_SCHEMA)
+
+
+def seed_history(history: DataFrame, history_path: str, run: str = "history") -> None:
     """Start a new history table at ``history_path`` (which must not exist) from existing rows."""
-    history.select(*PURCHASE_COLUMNS, F.lit(key).alias("load_key")).write.partitionBy(
-        "load_key"
-    ).parquet(history_path)
+    rows = history.select(*PURCHASE_COLUMNS, F.lit(run).alias("load_run"))
+    rows.write.partitionBy("load_run").parquet(history_path)
+    _record(history.sparkSession.createDataFrame([(None, None, None, run)], LEDGER_SCHEMA), history_path)
 
 
 def ingest_drop_into_history(spark: SparkSession, folder: str) -> DataFrame:

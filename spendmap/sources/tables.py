@@ -7,6 +7,7 @@ the table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 PURCHASE_COLUMNS = ["good", "amount", "event_ts", "category", "ip"]
@@ -47,3 +48,13 @@ def product_report_rows(spark: SparkSession, folder: str) -> DataFrame:
 def report_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Change log against the stored report rows."""
     return load_table(spark, folder, "report_changes")
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

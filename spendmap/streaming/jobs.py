@@ -148,15 +148,39 @@ def top_countries_per_day(daily: DataFrame, n: int = 3) -> DataFrame:
 # Row-level streams -----------------------------------------------------------
 
 
+def _newest_before(spark: SparkSession, progress: AppendTable, batch_id: int) -> int | None:
+    """The newest event time of all micro-batches before this one."""
+    seen = read_batches(spark, progress.path)
+    return None if seen is None else seen.where(F.col(BATCH_COL) < batch_id).agg(F.max("max_ts")).first()[0]
+
+
 def dedup_purchases(purchases: DataFrame, sink: AppendTable, checkpoint: str) -> DataStreamWriter:
     """Drop repeated deliveries (all five columns equal), keeping the first.
 
-    Event time is part of the key, so state for a purchase is dropped once the
-    watermark passes it: a repeat arriving more than four days behind the
-    newest event may be kept again, every other repeat is removed.
+    Each micro-batch is compared with what earlier ones wrote, as far back as
+    four days before the newest event seen. Older purchases are not compared:
+    they always pass, so a late purchase is never lost, and only a repeat that
+    late may be kept again. (Spark's own streaming de-duplication would discard
+    every row behind the watermark.)
     """
-    unique = with_event_time(purchases).dropDuplicates([*PURCHASE_COLUMNS, "ts"]).select(*PURCHASE_COLUMNS)
-    return _to(sink, checkpoint, unique, mode="append")
+    progress = AppendTable(f"{sink.path}/_progress")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*PURCHASE_COLUMNS).dropDuplicates()
+        written = read_batches(spark, sink.path)
+        newest = _newest_before(spark, progress, batch_id)
+        if written is not None:
+            earlier = written.where(F.col(BATCH_COL) < batch_id)
+            if newest is not None:
+                earlier = earlier.where(F.col("event_ts").isNull() | (F.col("event_ts") >= newest - LATENESS_MS))
+            earlier = earlier.select(*[F.col(c).alias(f"_{c}") for c in PURCHASE_COLUMNS])
+            equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PURCHASE_COLUMNS]
+            rows = rows.join(earlier, equal, "left_anti")
+        sink.write(rows, batch_id)
+        progress.write(batch.agg(F.max("event_ts").alias("max_ts")), batch_id)
+
+    return purchases.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
 def late_rows(
@@ -169,11 +193,7 @@ def late_rows(
     newest event time in ``progress``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(batch.sparkSession, progress.path)
-        newest = None
-        if seen is not None:
-            earlier = seen.where(F.col(BATCH_COL) < batch_id)
-            newest = earlier.agg(F.max("max_ts")).first()[0]
+        newest = _newest_before(batch.sparkSession, progress, batch_id)
         rows = batch.select(*PURCHASE_COLUMNS)
         if newest is None:
             flagged = rows.limit(0)

@@ -18,29 +18,20 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendmap.sources.tables import read_if_written
+
 BATCH_COL = "_batch"
 ATTEMPT_COL = "_attempt"
 # Spark's readers skip this folder when they list the table's partitions.
 COMMITS = "_commits"
 
 
-def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if there is none yet; other errors are raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def _commits(spark: SparkSession, path: str) -> DataFrame | None:
     """One attempt for each committed micro-batch."""
-    written = _read_if_written(spark, f"{path}/{COMMITS}")
+    written = read_if_written(spark, f"{path}/{COMMITS}")
     return None if written is None else written.groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
 
 
@@ -59,7 +50,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All committed batches, or None when no rows were written yet."""
-    rows, done = _read_if_written(spark, path), _commits(spark, path)
+    rows, done = read_if_written(spark, path), _commits(spark, path)
     if rows is None or done is None:
         return None
     return rows.join(done, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL)

@@ -60,6 +60,26 @@ def test_dedup_and_late_rows_across_batches(spark, scratch):
     assert [r.good for r in late.read(spark, SCHEMA + ", watermark_ms long").collect()] == ["c"]
 
 
+def test_late_purchases_survive_deduplication(spark, scratch):
+    base = new_dir(scratch, "late")
+    landing = os.path.join(base, "landing")
+    sink = AppendTable(os.path.join(base, "table"))
+    null = (None, None, None, None, None)
+    days = [[20], [21, 20], [3, 21], [22, 20]]
+
+    def run():
+        stream = jobs.read_stream(spark, landing + "/*/*.parquet", SCHEMA, 1)
+        jobs.run_until_caught_up(jobs.dedup_purchases(stream, sink, os.path.join(base, "ckpt")))
+
+    for k, batch in enumerate(days):
+        land(spark, landing, [*[("a", 1.0, day * DAY, "x", "1.1.1.1") for day in batch], null], f"f{k}")
+        if k % 2:
+            run()
+    run()
+    got = [r.event_ts for r in sink.read(spark, SCHEMA).collect()]
+    assert sorted(t // DAY for t in got if t is not None) == [3, 20, 21, 22] and got.count(None) == 1
+
+
 def test_change_log_order_does_not_matter(spark, scratch):
     base = new_dir(scratch, "ch")
     landing = os.path.join(base, "landing")

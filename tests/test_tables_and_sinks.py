@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendmap.plans import batch, drops, report_tables
@@ -43,6 +44,58 @@ def test_ingest_is_idempotent(spark, data_root, scratch):
     assert drops.ingest_drop(spark, copy, history, quarantine).count() == once
 
 
+def drop_lines(spark, files):
+    """Made-up drop lines: a list of lines for each file name."""
+    rows = [(name, k + 1, line) for name, lines in files.items() for k, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    return df.withColumn("landed_at", F.lit("2026-01-02 00:00:00").cast("timestamp"))
+
+
+def test_file_without_good_lines_loads_once(spark, scratch):
+    history, quarantine = f"{scratch}/header-only/history", f"{scratch}/header-only/quarantine"
+    lines = drop_lines(spark, {"h.csv": ["good,sum,timestamp,category,ip"]})
+    for _ in range(3):
+        assert drops.ingest_drop(spark, lines, history, quarantine).count() == 0
+    assert spark.read.parquet(quarantine).count() == 1
+    assert [r.file_name for r in drops.load_ledger(spark, history).collect()] == ["h.csv"]
+
+
+def test_interrupted_ingest_is_repeated_in_full(spark, scratch, monkeypatch):
+    history, quarantine = f"{scratch}/interrupted/history", f"{scratch}/interrupted/quarantine"
+    lines = drop_lines(spark, {"a.csv": ["x,1,1,c,1.1.1.1", "x,1,1,c,1.1.1.1", "bad"], "b.csv": ["y,2,2,c,"]})
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(drops, "_record", stop)
+        with pytest.raises(RuntimeError):
+            drops.ingest_drop(spark, lines, history, quarantine)
+    assert drops.read_loaded(spark, history, history, drops.HISTORY_SCHEMA).count() == 0
+    loaded = drops.ingest_drop(spark, lines, history, quarantine)
+    assert sorted(r.good for r in loaded.collect()) == ["x", "x", "y"]
+    assert [r.line for r in drops.read_loaded(spark, history, quarantine, "").collect()] == ["bad"]
+
+
+def test_export_is_replaced_as_a_whole(spark, scratch):
+    def reports(*rows):
+        return spark.createDataFrame(rows, batch.REPORT_COLUMNS)
+
+    out = f"{scratch}/whole-export"
+    first = [
+        ("sales_by_category", 1, "c\nd", None, None, 3, None),
+        ("sales_by_product", 1, "c", 'two\r\nlines, "quoted"', None, 3, None),
+    ]
+    batch.export_reports(reports(*first), out)
+    assert sorted(map(tuple, batch.read_exported(spark, out).collect())) == first
+    # A run that stopped after its first report does not show.
+    reports(first[0]).drop("report").write.options(**batch.CSV_OPTIONS).csv(f"{out}/sales_by_category/version=v9")
+    assert sorted(map(tuple, batch.read_exported(spark, out).collect())) == first
+    # A report that is empty now shows no older rows.
+    batch.export_reports(reports(first[1]), out)
+    assert list(map(tuple, batch.read_exported(spark, out).collect())) == first[1:]
+
+
 def test_export_overwrites(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     out = os.path.join(scratch, "exports")
