@@ -66,6 +66,17 @@ def test_perplexity_rules_find_noise_and_keep_prose(spark, data_root):
     assert np.mean(good) > 0.97
 
 
+def test_bands_do_not_depend_on_how_rows_are_spread(spark):
+    rows = spark.range(20000).selectExpr(
+        "if(id % 3 = 0, null, 'en') as lang", "id % 7 = 0 as base_failed",
+        "2 + sin(id) / 5 as _log_perplexity", "100 + id % 5000 as _n_bytes",
+    )
+    bands = [
+        sorted(map(str, quality.perplexity_bands(rows.repartition(n, "_log_perplexity")).collect())) for n in (1, 7, 40)
+    ]
+    assert len(bands[0]) == 2 and bands[0] == bands[1] == bands[2]
+
+
 def test_ngram_model_is_a_distribution():
     rng = np.random.default_rng(5)
     text = rng.choice(12, size=5000, p=np.arange(1, 13) / 78)
