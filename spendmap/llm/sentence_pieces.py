@@ -24,11 +24,13 @@ from spendmap.sources.tables import load_table
 
 MARKER = "▁"
 WORD = re.compile(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+")
-# The same, with line breaks apart: for models whose pieces hold none, so that bytes stand for them.
+# The same, with line breaks apart.
 WORD_IN_LINE = re.compile(f"{MARKER}+[^{MARKER}\n]*|\n|[^{MARKER}\n]+")
 UNIGRAM, BPE = 1, 2
 UNKNOWN, CONTROL, USER_DEFINED = 2, 3, 4
 CACHE_WORDS = 150_000
+# New words are encoded in groups of this many, one word a line.
+GROUP_WORDS = 64
 
 
 def _merges(pieces: list[str], scores: list[float]) -> list[tuple[str, str]]:
@@ -110,7 +112,8 @@ class PieceCodec:
         proto.ParseFromString(model)
         rules = proto.normalizer_spec
         self.original = SentencePieceProcessor(model_proto=model)
-        # Encoding word by word needs a normaliser that only marks word starts.
+        # Encoding word by word needs a normaliser that only marks word starts, and line breaks that always
+        # become a byte of their own.
         self.by_word = (
             _words_are_separate([p.piece for p in proto.pieces])
             and not any(p.type == USER_DEFINED for p in proto.pieces)
@@ -119,19 +122,33 @@ class PieceCodec:
             and rules.add_dummy_prefix
             and rules.escape_whitespaces
             and any(p.piece == MARKER for p in proto.pieces)
+            and proto.trainer_spec.byte_fallback
+            and not any("\n" in p.piece for p in proto.pieces)
         )
         # Words are normalised before they are encoded. One tokenizer is enough for them and for decoding.
         self.tokenizer = build_tokenizer(model, normalise=not self.by_word)
-        self._forget()
-        lines_apart = proto.trainer_spec.byte_fallback and not any("\n" in p.piece for p in proto.pieces)
-        self.split = (WORD_IN_LINE if lines_apart else WORD).findall
+        self.line_break = self.tokenizer.token_to_id("<0x0A>")
+        # The ids of word ``k`` are ``ids[starts[k] : starts[k + 1]]``; ``again[k]`` tells if a later batch used it.
+        self.words: dict[str, int] = {"\n": 0}
+        self.ids = np.array([self.line_break or 0], dtype=np.int32)
+        self.starts = np.array([0, 1], dtype=np.int64)
+        self.again = np.ones(1, dtype=bool)
+        self.changed: set[str] = set()
 
     def _forget(self) -> None:
-        """Start with no known words. The ids of word ``k`` are ``ids[starts[k] : starts[k + 1]]``."""
-        self.words: dict[str, int] = {}
-        self.ids = np.zeros(0, dtype=np.int32)
-        self.starts = np.zeros(1, dtype=np.int64)
-        self.changed: set[str] = set()
+        """Keep only the words that came again after they were learned; if those are too many, none."""
+        self.again[0] = True
+        kept = np.flatnonzero(self.again)
+        if len(kept) > CACHE_WORDS // 2:
+            kept = kept[:1]
+        names, sizes = list(self.words), np.diff(self.starts)
+        chosen = np.zeros(len(names), dtype=bool)
+        chosen[kept] = True
+        self.words = {names[old]: new for new, old in enumerate(kept.tolist())}
+        self.ids = self.ids[np.repeat(chosen, sizes)]
+        self.starts = np.concatenate([[0], np.cumsum(sizes[kept])])
+        self.again = np.zeros(len(kept), dtype=bool)
+        self.changed &= self.words.keys()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bool]]:
         """Token ids of all texts in a row, how many each has, and whether they decode to the same text."""
@@ -140,12 +157,14 @@ class PieceCodec:
             self._check(texts, ids)
             same = [a == b for a, b in zip(self.decode(ids), texts, strict=True)]
             return np.array(list(chain.from_iterable(ids)), np.int32), np.array([len(i) for i in ids], np.int64), same
-        split = [self.split(MARKER + t.replace(" ", MARKER)) if t else [] for t in texts]
+        split = [WORD_IN_LINE.findall(MARKER + t.replace(" ", MARKER)) if t else [] for t in texts]
         if len(self.words) > CACHE_WORDS:
             self._forget()
+        known = len(self.words)
         self._learn(set(chain.from_iterable(split)) - self.words.keys())
         number = np.array([len(words) for words in split], dtype=np.int64)
         word = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int64, int(number.sum()))
+        self.again[word[word < known]] = True
         first, length = self.starts[word], self.starts[word + 1] - self.starts[word]
         ends = np.concatenate([[0], np.cumsum(length)])
         flat = self.ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], length)]
@@ -157,21 +176,35 @@ class PieceCodec:
         return flat, np.diff(bounds), same
 
     def _learn(self, words: Iterable[str]) -> None:
+        """Encode new words, check them against the library, and note those that do not decode to themselves.
+
+        A group of words is encoded as one text with a word in each line. No
+        piece holds a line break, so its byte's id marks where a word's ids end.
+        """
         new = list(words)
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        # The library marks the start of a text. A word that starts a line is checked behind a line break;
-        # a lone marker occurs only at the end of a text and cannot be encoded by itself.
-        lead = self.tokenizer.token_to_id(MARKER)
-        line = [lead, self.tokenizer.token_to_id("<0x0A>")]
-        whole = [(w[1:], i) if w[0] == MARKER else ("\n" + w, line + i) for w, i in zip(new, ids, strict=True) if w != MARKER]
-        self._check([w for w, _ in whole], [i for _, i in whole])
+        if not new:
+            return
+        groups = [new[k : k + GROUP_WORDS] for k in range(0, len(new), GROUP_WORDS)]
+        marked = ["\n" + "\n".join(group) for group in groups]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast([MARKER + t for t in marked], add_special_tokens=False)]
+        texts = [t.replace(MARKER, " ") for t in marked]
+        self._check(texts, ids)
+        # Each text starts with a lone marker, which the library puts there.
+        flat = np.array(list(chain.from_iterable(i[1:] for i in ids)), dtype=np.int32)
+        breaks = np.flatnonzero(flat == self.line_break)
+        sizes = np.diff(np.append(breaks, len(flat))) - 1
         self.words.update(zip(new, range(len(self.words), len(self.words) + len(new)), strict=True))
-        self.ids = np.concatenate([self.ids, np.array(list(chain.from_iterable(ids)), dtype=np.int32)])
-        sizes = np.cumsum([len(i) for i in ids], dtype=np.int64)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + sizes])
-        # Decoding drops a text's first blank; a marker before each word keeps the word's own.
-        decoded = self.decode([[lead, *i] for i in ids])
-        self.changed.update(w for w, text in zip(new, decoded, strict=True) if text != w.replace(MARKER, " "))
+        self.ids = np.concatenate([self.ids, flat[flat != self.line_break]])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.again = np.concatenate([self.again, np.zeros(len(new), dtype=bool)])
+        for group, text, decoded in zip(groups, texts, self.decode(ids), strict=True):
+            if decoded != text:
+                lines = decoded[1:].split("\n")
+                # Should a word decode to several lines, all words of its group count as changed.
+                same = len(lines) == len(group)
+                self.changed.update(
+                    w for k, w in enumerate(group) if not same or lines[k] != w.replace(MARKER, " ")
+                )
 
     def _check(self, texts: list[str], ids: list[list[int]]) -> None:
         """Stop if the rebuilt pipeline and the SentencePiece library differ on any text."""

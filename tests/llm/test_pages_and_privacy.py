@@ -1,6 +1,7 @@
 """Page text, page languages, sentence pieces and surrogates."""
 
 import os
+import random
 import re
 from html import unescape
 
@@ -89,6 +90,21 @@ def test_pieces_equal_the_original_library_and_decode(spark, odd_docs, data_root
     assert not sentence_pieces.encode_pieces(marker, path).first().round_trip
 
 
+def test_pieces_of_random_texts_while_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "CACHE_WORDS", 60)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = sentence_pieces.PieceCodec(file.read())
+    parts = ["a", "b", " ", "  ", "\n", "é", "▁", "\t", "\r", "😀", "word", "the", "\x00", "<0x0A>", " \n "]
+    choose = random.Random(3)
+    for _ in range(60):
+        texts = ["".join(choose.choices(parts, k=choose.randrange(12))) for _ in range(20)]
+        expected = codec.original.encode(texts)
+        ids, sizes, same = codec.encode(texts)
+        assert ids.tolist() == [i for row in expected for i in row]
+        assert sizes.tolist() == [len(row) for row in expected]
+        assert same == [codec.original.decode(row) == text for row, text in zip(expected, texts, strict=True)]
+
+
 # Made-up personal data.
 PRIVATE = (
     "Dr. Anna Smith met James O'Neil; Smith paid. Call (212) 555-0188 or +1 212-555-0188. SSN 123-45-6789, "
