@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spendmap.llm.textbatch import with_text_columns
 from spendmap.sources.tables import load_table
 
-# Comments, declarations and tags; one that is never closed reaches to the end of the page.
+# Comments, declarations and tags; one that is never closed reaches to the end of the page. In a tag, a quote opens a
+# value only after an equals sign that follows a name; any other quote is part of a name or of an unquoted value.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']+|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)",
-    re.DOTALL,
+    r"|<(/?)([a-zA-Z][^\s/>]*)"
+    r"((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"?|'[^']*+'?|[^\s>\"'][^\s>]*+)?+)?+)*+)(?:>|\Z)",
+    re.DOTALL | re.ASCII,
 )
 HIDDEN_BY_ATTRIBUTE = re.compile(
     r"(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE
@@ -35,6 +37,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 NOT_SHOWN = frozenset(
     "head title script style template noscript iframe object audio video canvas svg textarea datalist".split()
 )
+# Tags that leave an open head open; any other, and any text, ends it.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 # Elements whose content is plain characters up to their end tag.
 RAW = frozenset("script style textarea title iframe noscript".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
@@ -135,7 +139,13 @@ class Page:
             self.close()
         return "\n".join(self.flow.finish())
 
+    def in_head(self) -> bool:
+        """Whether what comes next stands directly in the page's head."""
+        return bool(self.open) and self.open[-1].tag == "head"
+
     def text(self, text: str) -> None:
+        if self.in_head() and unescape(text).strip(" \t\n\r\f"):
+            self.close()
         if not text or self.hidden:
             return
         if "&" in text:
@@ -151,6 +161,10 @@ class Page:
             self.flow.current.append(line)
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.in_head() and tag not in IN_HEAD:
+            if tag in ("html", "head"):  # a second one means nothing
+                return
+            self.close()
         if tag in ENDS_PARAGRAPH:
             self.end_open({"p"}, PARAGRAPH_SCOPE)
         if tag in ENDED_BY:
