@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmap.llm.html_text import visible_text
+from spendmap.llm.html_text import Page
 from spendmap.llm.storage import stored
 from spendmap.llm.textbatch import TO_LOWER, TextBlock, mix, slices, windows_inside, with_text_columns
 from spendmap.sources.tables import load_table
@@ -34,11 +34,38 @@ DECLARED_STRENGTH = 10.0
 # Languages the classifier can tell apart; each adds one row of bucket probabilities to the broadcast model.
 MAX_LANGUAGES = 400
 
-DECLARED = re.compile(
-    r"<html\b[^>]*?\s(?:xml:)?lang\s*=\s*[\"']?\s*([a-z]{2,3})\b"
-    r"|<meta\b[^>]*content-language[^>]*?content\s*=\s*[\"']?\s*([a-z]{2,3})\b",
-    re.IGNORECASE,
+# An attribute's name, and its value in double, single or no quotes.
+ATTRIBUTE = re.compile(
+    r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"?|'([^']*+)'?|([^\s>\"'][^\s>]*+))?+)?+", re.ASCII
 )
+LANGUAGE_CODE = re.compile(r"\s*([a-z]{2,3})\b", re.IGNORECASE)
+
+
+class DeclaringPage(Page):
+    """A page that also notes the first language its ``html`` or ``meta`` tags declare, wherever they stand."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.declared: str | None = None
+
+    def start(self, tag: str, attributes: str) -> None:
+        if self.declared is None and tag in ("html", "meta"):
+            values: dict[str, str] = {}
+            for name, *value in ATTRIBUTE.findall(attributes):
+                values.setdefault(name.lower(), "".join(value))
+            if tag == "html":
+                codes = [values.get("lang", ""), values.get("xml:lang", "")]
+            else:
+                kinds = [values.get(name, "").strip().lower() for name in ("http-equiv", "name")]
+                codes = [values.get("content", "")] if "content-language" in kinds else []
+            self.declared = next((m[1].lower() for m in map(LANGUAGE_CODE.match, codes) if m), None)
+        super().start(tag, attributes)
+
+
+def text_and_declaration(html: str | None) -> tuple[str, str | None]:
+    """Visible text of a page and the language it declares, from one pass over the whole page."""
+    page = DeclaringPage()
+    return (page.render(html) if html else ""), page.declared
 
 
 def gram_buckets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -100,9 +127,8 @@ def text_evidence(
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     def compute(column: pa.Array) -> dict[str, object]:
-        markup = [page or "" for page in column.to_pylist()]
-        declared = [DECLARED.search(page[:20000]) for page in markup]
-        buckets, bounds = gram_buckets(TextBlock(pa.array([visible_text(page) for page in markup], pa.string())))
+        read = [text_and_declaration(page) for page in column.to_pylist()]
+        buckets, bounds = gram_buckets(TextBlock(pa.array([text for text, _ in read], pa.string())))
         scores = []
         for row in shared.value:
             sums = np.concatenate([[0.0], np.cumsum(row[buckets], dtype=np.float64)])
@@ -112,7 +138,7 @@ def text_evidence(
         likelihood /= likelihood.sum(axis=1, keepdims=True)
         return {
             "_text": likelihood.tolist(),
-            "_declared": [(m[1] or m[2]).lower() if m else None for m in declared],
+            "_declared": [declared for _, declared in read],
         }
 
     return with_text_columns(pages, "_text array<double>, _declared string", compute, html, keep)
