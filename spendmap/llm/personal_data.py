@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +41,35 @@ HEX = "0123456789abcdef"
 
 # Common given names by script and gender; a name is replaced by another of the same list.
 GIVEN_NAMES = {
-    "latin female": "Alice Amelia Anna Carla Carmen Charlotte Claire Clara Elena Elisabeth Emily Emma Hannah Helen "
-    "Ingrid Isabel Julia Karen Katharina Laura Linda Lucia Margaret Maria Marie Martina Mary Monika Nathalie Olivia "
-    "Patricia Petra Sabine Sarah Sofia Sophie Susan Teresa Ursula Victoria",
-    "latin male": "Alexander Andreas Antonio Benjamin Carlos Charles Christian Daniel David Edward Fernando "
-    "Francisco François George Hans Henry Jacques James Javier John José Jürgen Klaus Louis Manuel Martin Matthias "
-    "Michael Miguel Nicolas Patrick Paul Peter Philippe Pierre Richard Robert Stefan Thomas William",
+    "latin female": "Abigail Alexandra Alice Alicia Alison Amanda Amelia Amy Ana Andrea Angela Anita Anja Anna Anne "
+    "Annette Antonia Ashley Astrid Barbara Beatriz Bettina Birgit Brenda Brigitte Camille Carla Carmen "
+    "Carol Caroline Catherine Cecilia Céline Charlotte Christina Christine Claire Clara Claudia "
+    "Cristina Cynthia Deborah Denise Diana Donna Doris Dorothy Eleanor Elena Elisabeth Elizabeth Ella "
+    "Emily Emma Erika Esther Eva Evelyn Fiona Françoise Franziska Gabriela Gabriele Gisela Gloria "
+    "Hannah Heather Heidi Heike Helen Helena Ingrid Irene Isabel Isabella Isabelle Jacqueline Jane "
+    "Janet Jennifer Jessica Joan Joanna Jocelyn Judith Julia Julie Juliette Karen Karin Katharina "
+    "Katherine Kathleen Kelly Kimberly Kristina Laura Lauren Leah Lena Linda Lisa Lucia Lucía Lucy "
+    "Luisa Madeleine Manuela Margaret Margarita María Maria Marie Marion Marta Martha Martina Mary "
+    "Megan Melanie Melissa Michelle Mónica Monica Monika Monique Nancy Natalia Natalie Nathalie Nicole "
+    "Nina Nora Olivia Pamela Patricia Paula Petra Pilar Rachel Raquel Rebecca Renate Rita Rosa Ruth "
+    "Sabine Samantha Sandra Sara Sarah Sharon Silvia Simone Sofia Sofía Sonia Sophia Sophie Stefanie "
+    "Stephanie Susan Susanne Sylvie Tanja Teresa Theresa Tina Ursula Valérie Vanessa Véronique Verónica "
+    "Victoria Wendy Yolanda Yvonne Aisha Fatima Leila Mei Priya Yuki Zainab",
+    "latin male": "Aaron Adam Adrian Alain Alan Albert Alberto Alejandro Alexander Alfredo Ali Álvaro Andreas Andrés "
+    "Andrew Ángel Anthony Antoine Antonio Arthur Axel Benjamin Bernard Bernd Brandon Brian Bruno Carl "
+    "Carlos Charles Christian Christoph Christopher Claude Daniel David Dennis Diego Dieter Dirk Donald "
+    "Douglas Eduardo Edward Enrique Eric Étienne Eugene Felix Fernando Francisco Franck François Frank "
+    "Frédéric Friedrich Gabriel Gary George Georg Gérard Gerald Gerhard Gilles Gregory Günter Guillaume "
+    "Hans Harald Harold Heinz Helmut Henri Henry Herbert Hugo Ian Ignacio Jack Jacob Jacques Jaime "
+    "James Jan Jason Javier Jeffrey Jeremy Jérôme Jesús Joachim Joe John Jonathan Jörg Jorge José "
+    "Joseph Joshua Juan Julien Jürgen Karl Keith Kenneth Kevin Klaus Kurt Larry Laurent Lawrence Leo "
+    "Leon Louis Luc Lucas Luis Lukas Manfred Manuel Marc Marco Marcel Marcus Mario Markus Martin "
+    "Mathieu Matthew Matthias Maurice Max Michael Michel Miguel Nathan Nicholas Nicolas Oliver Olivier "
+    "Oscar Pablo Pascal Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Rainer Ralf Ramón Raúl "
+    "Raymond René Ricardo Richard Robert Roberto Roger Roland Ronald Rubén Ryan Samuel Santiago Scott "
+    "Sebastian Sergio Simon Stefan Stephan Stephen Steven Sven Thierry Thomas Timothy Tobias Tom "
+    "Torsten Ulrich Uwe Victor Vincent Walter Werner William Wolfgang Xavier Yves Ahmed Hassan Hiroshi "
+    "Ibrahim Mohamed Mohammed Omar Raj Wei Yusuf",
     "cyrillic female": "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна",
     "cyrillic male": "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей",
 }
@@ -57,10 +81,11 @@ TITLES = (
 ).split()
 
 CAPITALISED = r"[^\W\d_a-zß-öø-ÿ](?:[^\W\d_]+(?:[-'’][^\W\d_]+)?|['’][^\W\d_]+)"
-NAME = re.compile(
-    rf"\b(?:(?:{'|'.join(TITLES)})\.?[ ](?P<titled>{CAPITALISED}(?:[ ]{CAPITALISED})?)"
-    rf"|(?P<full>(?:{'|'.join(NAME_LIST_OF)})[ ]{CAPITALISED}))\b"
+TITLED = re.compile(
+    rf"\b(?:(?:{'|'.join(TITLES)})\.?|[Mm]y name is|[Ss]incerely,|[Rr]egards,|[Ss]igned by)\s(?P<name>{CAPITALISED}(?:[ ]{CAPITALISED})?)\b"
 )
+# Two capitalised words, with or without an initial between them; the first may be a given name.
+PAIR = re.compile(rf"\b(?P<given>{CAPITALISED})(?=(?:[ ][^\W\d_a-z]\.)?[ ](?P<family>{CAPITALISED})\b)")
 EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.)+[^\W\d_]{2,24}(?![\w-])")
 SECRET = re.compile(
     r"\b(?:token|secret|passw(?:or)?d|api[_ -]?key|access[_ -]?key|auth)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
@@ -68,12 +93,33 @@ SECRET = re.compile(
     re.IGNORECASE,
 )
 ADDRESS = re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)")
-CARD = re.compile(r"(?<![\d.,-])[3-6]\d{3}(?:[ -]?\d){9,15}(?![\d-])")
+# At least two colons; what matches is then read as an address, which times and most code are not.
+ADDRESS_6 = re.compile(
+    r"(?<![\w:.])(?=[\da-fA-F]{0,4}:[\da-fA-F]{0,4}:)[\da-fA-F:]{1,38}(?:(?:\.\d{1,3}){3}|[\da-fA-F]|::)"
+    r"(?!\w|\.\d|:[\da-fA-F])"
+)
+# Numbers that start with 3 to 6, and those of 16 digits from 2221 to 2720.
+CARD = re.compile(
+    r"(?<![\d.,-])(?:[3-6]\d{3}(?:[ -]?\d){9,15}"
+    r"|(?:222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720)(?:[ -]?\d){12})(?![\d-])"
+)
 SOCIAL = re.compile(r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])")
 PHONE = re.compile(
     r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{1,5}(?:[ .-]?\d{2,5}){1,4}"
     r"|(?:\(\d{3}\)[ ]?|\d{3}[-.])\d{3}[-.]\d{4})(?![\w-])"
 )
+# Without a country code: area codes after a zero, pairs of digits, and 3-3-4 with blanks.
+LOCAL_PHONE = re.compile(
+    r"(?<![\w.,+/-])(?:(?:\(0\d{1,4}\)[ ]?|0[1-9]\d{0,3}(?:[ ]?[/-][ ]?|[ ]))\d{3,8}(?:[ -]\d{2,5}){0,3}"
+    r"|0[1-9](?:[ .-]\d{2}){4}|[67]\d{2}(?:[ ]\d{2}){3}|[2-9]\d{2}[ ][2-9]\d{2}[ ]\d{4})(?![\w-]|[.,/]\d)"
+)
+# Any grouping of digits after a word for telephone.
+LABELLED_PHONE = re.compile(
+    r"\b(?:tel|telephone|telefon|teléfono|tél|téléphone|phone|fax|mobile|mobil|móvil|тел|телефон)(?:\.:?|:)\s{0,2}"
+    r"(?P<number>\(?\d[\d ()./-]{4,18}\d)(?![\w-])",
+    re.IGNORECASE,
+)
+LOCAL_DIGITS = range(8, 14)
 DIGIT = re.compile(r"\d")
 NATIONAL_DIGITS = 10
 
@@ -151,6 +197,16 @@ def _digits(char: str) -> str | None:
     return "0123456789" if "0" <= char <= "9" else None
 
 
+def _is_address_6(text: str) -> bool:
+    """Whether the text is an IPv6 address that names a host; a few letters around colons are code."""
+    if not DIGIT.search(text) or not text.strip("0:"):
+        return False
+    try:
+        return bool(IPv6Address(text))
+    except ValueError:
+        return False
+
+
 def luhn_digit(digits: str) -> int:
     """The check digit that completes a card number."""
     total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(digits)))
@@ -177,10 +233,12 @@ class Surrogates:
         if kind == "address":
             octets = self.permutation.apply(kind, [int(x) for x in value.split(".")], [256] * 4)
             return ".".join(map(str, octets))
+        if kind == "address 6":
+            return self._address_6(value)
         if kind == "card":
             digits = re.sub(r"\D", "", value)
-            inner = permute(kind, digits[1:-1], _digits)
-            made = digits[0] + inner
+            issuer = 4 if digits[0] == "2" else 1  # only some numbers that start with 2 are cards
+            made = digits[:issuer] + permute(kind, digits[issuer:-1], _digits)
             return _refill(value, made + str(luhn_digit(made)))
         if kind == "phone":
             digits = re.sub(r"\D", "", value)
@@ -190,10 +248,24 @@ class Surrogates:
             return " ".join(map(self.name, value.split(" ")))
         return permute(kind, value, _digits)
 
+    def _address_6(self, value: str) -> str:
+        """Another IPv6 address with as many digits in each group; zero groups stay, however they are written."""
+        if "." in value:
+            head, _, tail = value.rpartition(":")
+            return f"{head}:{self._make('address', tail)}"
+        groups = [g for part in value.split(":") if (g := part.lstrip("0"))]
+        least = [16 ** (len(g) - 1) for g in groups]
+        offsets = [int(g, 16) - low for g, low in zip(groups, least, strict=True)]
+        made = self.permutation.apply("address 6", offsets, [15 * low for low in least])
+        new = iter([f"{x + low:x}" for x, low in zip(made, least, strict=True)])
+        result = re.sub(r"[\da-fA-F]+", lambda m: next(new).zfill(len(m[0])) if m[0].strip("0") else m[0], value)
+        return result.upper() if value != value.lower() else result
+
     def name(self, word: str) -> str:
         """Another given name of the same gender and script, or a family name of the same shape."""
-        if names := NAME_LIST_OF.get(word):
-            return names[self.permutation.apply("given name", [names.index(word)], [len(names)])[0]]
+        if names := NAME_LIST_OF.get(word.capitalize()):
+            made = names[self.permutation.apply("given name", [names.index(word.capitalize())], [len(names)])[0]]
+            return made.upper() if word.isupper() else made
         return self.permutation.characters("family name", word, _any_alphabet)
 
     def find(self, text: str) -> Iterator[tuple[int, int, str]]:
@@ -203,6 +275,7 @@ class Surrogates:
         if "=" in text or ":" in text:
             yield from ((*m.span("value"), "secret") for m in SECRET.finditer(text))
         if DIGIT.search(text):
+            yield from ((m.start(), m.end(), "address 6") for m in ADDRESS_6.finditer(text) if _is_address_6(m[0]))
             yield from ((m.start(), m.end(), "address") for m in ADDRESS.finditer(text))
             for m in CARD.finditer(text):
                 digits = re.sub(r"\D", "", m[0])
@@ -210,11 +283,18 @@ class Surrogates:
                     yield m.start(), m.end(), "card"
             yield from ((m.start(), m.end(), "social") for m in SOCIAL.finditer(text))
             yield from ((m.start(), m.end(), "phone") for m in PHONE.finditer(text))
+            yield from ((*m.span("number"), "phone") for m in LABELLED_PHONE.finditer(text))
+            for m in LOCAL_PHONE.finditer(text):
+                if len(re.sub(r"\D", "", m[0])) in LOCAL_DIGITS:
+                    yield m.start(), m.end(), "phone"
         families = set()
-        for m in NAME.finditer(text):
-            span = m.span("titled") if m["titled"] else m.span("full")
-            yield *span, "person"
-            families.add(text[slice(*span)].split(" ")[-1])
+        for m in TITLED.finditer(text):
+            yield *m.span("name"), "person"
+            families.add(m["name"].split(" ")[-1])
+        for m in PAIR.finditer(text):
+            if m["given"] in NAME_LIST_OF:
+                yield m.start(), m.end("family"), "person"
+                families.add(m["family"])
         if families:  # later mentions by family name alone
             alone = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(families)))})\b")
             yield from ((m.start(), m.end(), "person") for m in alone.finditer(text))
