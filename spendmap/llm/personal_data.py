@@ -266,7 +266,11 @@ class Surrogates:
         if names := NAME_LIST_OF.get(word.capitalize()):
             made = names[self.permutation.apply("given name", [names.index(word.capitalize())], [len(names)])[0]]
             return made.upper() if word.isupper() else made
-        return self.permutation.characters("family name", word, _any_alphabet)
+        # Listed names belong to the other permutation, so go on to the next that is not listed.
+        made = self.permutation.characters("family name", word, _any_alphabet)
+        while made.capitalize() in NAME_LIST_OF:
+            made = self.permutation.characters("family name", made, _any_alphabet)
+        return made
 
     def find(self, text: str) -> Iterator[tuple[int, int, str]]:
         """Start, end and kind of every entity; where two overlap, the first detector's stands."""
@@ -363,8 +367,7 @@ def surrogate_collisions(replaced: DataFrame) -> DataFrame:
     """Surrogates that stand for more than one original (letter case aside); empty by construction."""
     each = replaced.select(F.explode("entities").alias("e")).select("e.*")
     return (
-        each.where("kind != 'person'")
-        .select("kind", F.lower("original").alias("original"), F.lower("surrogate").alias("surrogate"))
+        each.select("kind", F.lower("original").alias("original"), F.lower("surrogate").alias("surrogate"))
         .distinct()
         .groupBy("kind", "surrogate")
         .agg(F.count(F.lit(1)).alias("originals"))
