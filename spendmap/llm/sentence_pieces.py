@@ -4,7 +4,8 @@ The model file is a protobuf message. From it the normaliser, the word-start
 marker, the vocabulary with its scores (or merge order) and the byte fallback
 are rebuilt as a ``tokenizers`` pipeline. Pieces never span a word start, so
 each task encodes a distinct word once, in multithreaded batches, and checks
-every one of them against the SentencePiece library itself.
+every one of them against the SentencePiece library itself. The token ids of
+every text are decoded again and compared with it.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ WORD = re.compile(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+")
 # The same, with line breaks apart.
 WORD_IN_LINE = re.compile(f"{MARKER}+[^{MARKER}\n]*|\n|[^{MARKER}\n]+")
 UNIGRAM, BPE = 1, 2
-UNKNOWN, CONTROL, USER_DEFINED = 2, 3, 4
+UNKNOWN, CONTROL, USER_DEFINED, BYTE = 2, 3, 4, 6
 CACHE_WORDS = 150_000
 # New words are encoded in groups of this many, one word a line.
 GROUP_WORDS = 64
@@ -99,6 +100,13 @@ def _words_are_separate(pieces: list[str]) -> bool:
     return not any(MARKER in piece.lstrip(MARKER) for piece in pieces)
 
 
+def _piece_bytes(piece: str, kind: int) -> bytes:
+    """What a piece stands for in UTF-8; a byte that no text holds for pieces that stand for no text."""
+    if kind == BYTE:
+        return bytes([int(piece[3:-1], 16)])
+    return b"\xff" if kind in (UNKNOWN, CONTROL) else piece.replace(MARKER, " ").encode()
+
+
 class PieceCodec:
     """Encodes and decodes texts with one SentencePiece model; ids equal the library's own."""
 
@@ -133,7 +141,10 @@ class PieceCodec:
         self.ids = np.array([self.line_break or 0], dtype=np.int32)
         self.starts = np.array([0, 1], dtype=np.int64)
         self.again = np.ones(1, dtype=bool)
-        self.changed: set[str] = set()
+        # The bytes of piece ``i`` are ``piece_bytes[piece_starts[i] : piece_starts[i + 1]]``.
+        pieces = [_piece_bytes(p.piece, p.type) for p in proto.pieces]
+        self.piece_bytes = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        self.piece_starts = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
 
     def _forget(self) -> None:
         """Keep only the words that came again after they were learned; if those are too many, none."""
@@ -148,7 +159,6 @@ class PieceCodec:
         self.ids = self.ids[np.repeat(chosen, sizes)]
         self.starts = np.concatenate([[0], np.cumsum(sizes[kept])])
         self.again = np.zeros(len(kept), dtype=bool)
-        self.changed &= self.words.keys()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bool]]:
         """Token ids of all texts in a row, how many each has, and whether they decode to the same text."""
@@ -169,14 +179,22 @@ class PieceCodec:
         ends = np.concatenate([[0], np.cumsum(length)])
         flat = self.ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], length)]
         bounds = np.concatenate([[0], ends[np.cumsum(number)]])
-        # Words decode independently, so a text comes back if all its words do.
-        same = [MARKER not in text and self.changed.isdisjoint(words) for text, words in zip(texts, split, strict=True)]
-        for k in (k for k, ok in enumerate(same) if not ok):
+        decoded = self._decoded_bytes(flat, bounds)
+        same = [made == text.encode() for made, text in zip(decoded, texts, strict=True)]
+        for k in (k for k, ok in enumerate(same) if not ok):  # pieces without bytes of their own
             same[k] = self.decode([flat[bounds[k] : bounds[k + 1]].tolist()])[0] == texts[k]
         return flat, np.diff(bounds), same
 
+    def _decoded_bytes(self, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        """Decode the token ids of each text to UTF-8, without the blank that encoding puts first."""
+        first, length = self.piece_starts[ids], self.piece_starts[ids + 1] - self.piece_starts[ids]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        data = self.piece_bytes[np.arange(ends[-1]) + np.repeat(first - ends[:-1], length)].tobytes()
+        edges = ends[bounds].tolist()
+        return [data[a:b].removeprefix(b" ") for a, b in zip(edges[:-1], edges[1:], strict=True)]
+
     def _learn(self, words: Iterable[str]) -> None:
-        """Encode new words, check them against the library, and note those that do not decode to themselves.
+        """Encode new words and check them against the library.
 
         A group of words is encoded as one text with a word in each line. No
         piece holds a line break, so its byte's id marks where a word's ids end.
@@ -197,14 +215,6 @@ class PieceCodec:
         self.ids = np.concatenate([self.ids, flat[flat != self.line_break]])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
         self.again = np.concatenate([self.again, np.zeros(len(new), dtype=bool)])
-        for group, text, decoded in zip(groups, texts, self.decode(ids), strict=True):
-            if decoded != text:
-                lines = decoded[1:].split("\n")
-                # Should a word decode to several lines, all words of its group count as changed.
-                same = len(lines) == len(group)
-                self.changed.update(
-                    w for k, w in enumerate(group) if not same or lines[k] != w.replace(MARKER, " ")
-                )
 
     def _check(self, texts: list[str], ids: list[list[int]]) -> None:
         """Stop if the rebuilt pipeline and the SentencePiece library differ on any text."""
