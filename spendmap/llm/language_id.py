@@ -203,13 +203,15 @@ def identify_languages(
 
     ``labelled`` has texts with their ``lang``. A page without text is judged by
     its declaration and host alone, one without a URL by an empty host's prior.
+    Without any labelled text both new columns are null.
     Repeated rows are judged alike, an empty table stays empty, and columns with
     the names of new ones are replaced.
     """
     carried = [c for c in (pages.columns if keep is None else keep) if c not in ("language", "confidence")]
     languages, model = train_language_model(labelled)
     if not languages:
-        raise ValueError("no labelled text to learn from")
+        unknown = {"language": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        return pages.select(*carried).withColumns(unknown)
     evidence = text_evidence(pages, languages, model, html, list(dict.fromkeys([*carried, url])))
     fused = fuse_evidence(stored(evidence, "language-evidence"), languages, url)
     return fused.select(*carried, "language", "confidence")
