@@ -32,6 +32,8 @@ FIELD_PATTERNS = {"URL": rb"(.*)", "Content-type": rb"(.*)", "Archive-date": rb"
 VERSION_LINE = re.compile(rb"(filedesc://.*) (\S+) (\d{8,14}) (\S+) (\d+)\r?\n")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 RECORD_END = "\r\n\r\n"
+# Archives are large and read seldom; the fastest level costs a few more bytes and half the time.
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 OUTPUT_BYTES = 8 << 20
 BROKEN_STREAM = (EOFError, gzip.BadGzipFile, zlib.error)
 
@@ -238,7 +240,8 @@ def convert_archives(spark: SparkSession, source: str, target: str, revisit_byte
 
     written = _per_archive(files.join(repeats, "path", "left"), "record binary", records)
     # The text writer copies bytes as they are and puts the separator behind each row.
-    written.select(F.col("record").cast("string")).write.option("lineSep", RECORD_END).option("compression", "gzip").text(target)
+    lines = written.select(F.col("record").cast("string"))
+    lines.write.options(**FAST_GZIP).option("lineSep", RECORD_END).text(target)
 
 
 def _warc_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
