@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendmap.operators import sales, spend
 from spendmap.operators.behaviour import SKETCH_LG_K, event_day
+from spendmap.operators.ipv6_location import locate_ipv6
 from spendmap.plans import common
 from spendmap.sources import geo, tables
 from spendmap.sources.tables import PURCHASE_COLUMNS
@@ -302,3 +303,9 @@ def top_products_per_country(spark: SparkSession, folder: str, n: int = 10) -> D
         counts, ["country_id"], [F.col("sales_count").desc(), F.col("good").asc_nulls_last()], n
     )
     return ranked.select("country_id", F.col("rank").cast("int"), "good", "sales_count")
+
+
+def locate_ipv6_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases made from IPv6 addresses, with the country of the longest matching IPv6 block."""
+    purchases = tables.purchase_events(spark, folder).select(*PURCHASE_COLUMNS)
+    return locate_ipv6(purchases, read_geo_blocks(spark, folder))
