@@ -30,6 +30,11 @@ def purchase_drop_lines(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "purchase_drop_lines")
 
 
+def purchase_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases in the daily deliveries they arrived with: ``arrival_id, landed_at`` and the purchase."""
+    return load_table(spark, folder, "purchase_arrivals")
+
+
 def geo_block_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of the IP-block-to-country file, with their line numbers."""
     return load_table(spark, folder, "geo_block_lines")

@@ -35,6 +35,13 @@ def _commits(spark: SparkSession, path: str) -> DataFrame | None:
     return None if written is None else written.groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
 
 
+def next_batch(spark: SparkSession, path: str) -> int:
+    """A batch number above all committed ones, for jobs that number their own runs."""
+    done = _commits(spark, path)
+    newest = None if done is None else done.agg(F.max(BATCH_COL)).first()[0]
+    return 0 if newest is None else newest + 1
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one micro-batch, unless a replay finds it committed."""
     spark = df.sparkSession

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "purchase_events", "purchase_drop_lines", "geo_block_lines", "geo_locations",
-    "product_report_rows", "report_changes",
+    "product_report_rows", "report_changes", "purchase_arrivals",
 ]
 
 
