@@ -107,33 +107,43 @@ def _sessions(df: DataFrame, keys: list[str], start: str, end: str, gap_ms: int)
     )
 
 
-def buyer_sessions(purchases: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Sessions per valid buyer address: runs of purchases with no gap over ``gap_ms``.
+def session_slots(purchases: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Purchases of valid addresses summed per time slot of ``gap_ms``: pieces of sessions.
 
-    Purchases of an address within one time slot of ``gap_ms`` always belong to
-    one session, so they are summed first, in every task, and only the slots
-    are put in order. An address has at most (time span / gap) of them, however
-    many purchases it makes.
+    Purchases of an address within one slot always belong to one session, so
+    they are summed in every task before anything is put in order. An address has
+    at most (time span / gap) slots, however many purchases it makes.
     """
-    slots = (
+    return (
         with_columns_once(purchases.select("ip", "event_ts", "amount"), {"ip_num": ipf.ipv4_to_long("ip")})
         .where(F.col("ip_num").isNotNull())
         .groupBy("ip_num", F.floor(F.col("event_ts") / gap_ms).alias("_slot"))
         .agg(
-            F.min("event_ts").alias("s_start"),
-            F.max("event_ts").alias("s_end"),
-            F.count(F.lit(1)).alias("n"),
-            F.sum("amount").alias("amt"),
+            F.min("event_ts").alias("session_start"),
+            F.max("event_ts").alias("session_end"),
+            F.count(F.lit(1)).alias("purchases"),
+            F.sum("amount").alias("total"),
         )
+        .drop("_slot")
     )
-    return _sessions(slots, ["ip_num"], "s_start", "s_end", gap_ms).groupBy("ip_num", "_sid").agg(
-        F.min("s_start").alias("session_start"),
-        F.max("s_end").alias("session_end"),
-        F.sum("n").alias("purchases"),
-        F.sum("amt").alias("total"),
+
+
+def join_sessions(pieces: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Join pieces of an address's sessions, slots or whole sessions, that lie at most ``gap_ms`` apart."""
+    numbered = _sessions(pieces, ["ip_num"], "session_start", "session_end", gap_ms)
+    return numbered.groupBy("ip_num", "_sid").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("purchases").alias("purchases"),
+        F.sum("total").alias("total"),
     ).drop("_sid")
 
 
+def buyer_sessions(purchases: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions per valid buyer address: runs of purchases with no gap over ``gap_ms``."""
+    return join_sessions(session_slots(purchases, gap_ms), gap_ms)
+
+
 def approx_amount_quantiles(purchases: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile amount per category, with exact row counts.
 

@@ -148,7 +148,7 @@ def top_countries_per_day(daily: DataFrame, n: int = 3) -> DataFrame:
 # Row-level streams -----------------------------------------------------------
 
 
-def _newest_before(spark: SparkSession, progress: AppendTable, batch_id: int) -> int | None:
+def newest_before(spark: SparkSession, progress: AppendTable, batch_id: int) -> int | None:
     """The newest event time of all micro-batches before this one."""
     seen = read_batches(spark, progress.path)
     return None if seen is None else seen.where(F.col(BATCH_COL) < batch_id).agg(F.max("max_ts")).first()[0]
@@ -169,7 +169,7 @@ def dedup_purchases(purchases: DataFrame, sink: AppendTable, checkpoint: str) ->
         spark = batch.sparkSession
         rows = batch.select(*PURCHASE_COLUMNS).dropDuplicates()
         written = read_batches(spark, sink.path)
-        newest = _newest_before(spark, progress, batch_id)
+        newest = newest_before(spark, progress, batch_id)
         if written is not None:
             earlier = written.where(F.col(BATCH_COL) < batch_id)
             if newest is not None:
@@ -193,7 +193,7 @@ def late_rows(
     newest event time in ``progress``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = _newest_before(batch.sparkSession, progress, batch_id)
+        newest = newest_before(batch.sparkSession, progress, batch_id)
         rows = batch.select(*PURCHASE_COLUMNS)
         if newest is None:
             flagged = rows.limit(0)
