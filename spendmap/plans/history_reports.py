@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendmap.operators import behaviour
+from spendmap.operators import behaviour, refunds
 from spendmap.sources import tables
 
 
@@ -61,3 +61,8 @@ def refunds_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_purchase_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases and spend per category and hour of day."""
     return behaviour.hourly_purchase_profile(tables.purchase_events(spark, folder))
+
+
+def match_refunds_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every refund of the history with the one sale it reverses, if there is one."""
+    return refunds.match_refunds(tables.purchase_events(spark, folder))
