@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmap.operators import sales, spend
+from spendmap.operators import buyers, sales, spend
 from spendmap.operators.behaviour import SKETCH_LG_K, event_day
 from spendmap.operators.ipv6_location import locate_ipv6
+from spendmap.operators.geo import materialize
 from spendmap.plans import common
 from spendmap.sources import geo, tables
 from spendmap.sources.tables import PURCHASE_COLUMNS
@@ -309,3 +310,21 @@ def locate_ipv6_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases made from IPv6 addresses, with the country of the longest matching IPv6 block."""
     purchases = tables.purchase_events(spark, folder).select(*PURCHASE_COLUMNS)
     return locate_ipv6(purchases, read_geo_blocks(spark, folder))
+
+
+def _with_day_and_country(spark: SparkSession, folder: str) -> DataFrame:
+    """All purchases with their event day, and the country that locates them or null."""
+    index = common.geo_index(spark, folder)
+    located = index.locate(common.purchases(spark, folder), how="left", columns=("country_id",))
+    return located.withColumn("day", event_day())
+
+
+def spend_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, spend and distinct buyers by day, country and category, with every subtotal."""
+    return buyers.spend_cube(_with_day_and_country(spark, folder))
+
+
+def rolling_active_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and distinct buyers of the last seven days, for every day and country."""
+    daily = buyers.with_buyer_sketch(_with_day_and_country(spark, folder), ["day", "country_id"])
+    return buyers.rolling_buyers(materialize(daily)).select("day", "country_id", "purchases", "buyers")
