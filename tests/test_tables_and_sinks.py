@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from spendmap.operators.reconcile import reconcile_products
 from spendmap.plans import batch, drops, report_tables
 from spendmap.sources import jdbc
 
@@ -164,3 +165,22 @@ def test_deep_pages_match_early_pages(spark):
     deep = [tuple(r) for r in changes.page(rows, 1234, 50).collect()]
     early = [tuple(r) for r in rows.orderBy("id").offset(1234).limit(50).collect()]
     assert deep == early and len(deep) == 50 and deep[0][0] == 1234 * 3 + 1
+
+
+def test_reconciled_report(spark):
+    # Made-up rows: one pair stored twice, null names, and a product that is no longer bought.
+    stored = [(1, "a", "x", 9), (7, "a", "x", 3), (2, "a", "y", 1), (3, None, None, 2), (4, "a", "gone", 5), (5, "a", "z", 1)]
+    bought = [("a", "x")] * 3 + [("a", "y")] * 2 + [(None, None)] * 2 + [("a", "z"), ("b", None)]
+    got = reconcile_products(
+        spark.createDataFrame(stored, "id long, category string, title string, sales_count long"),
+        spark.createDataFrame(bought, "category string, good string"),
+        n=2,
+    )
+    assert {tuple(r) for r in got.collect()} == {
+        ("a", "x", 3, 3, 1, "same"),
+        ("a", "y", 1, 2, 2, "changed"),
+        ("a", "z", 1, 1, None, "outdated"),
+        ("a", "gone", 5, 0, None, "outdated"),
+        (None, None, 2, 2, 1, "same"),
+        ("b", None, None, 1, 1, "missing"),
+    }
