@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spendmap.operators import buyers, sales, spend
 from spendmap.operators.behaviour import SKETCH_LG_K, event_day
 from spendmap.operators.ipv6_location import locate_ipv6
+from spendmap.operators import geo as geo_ops
 from spendmap.operators.geo import materialize
 from spendmap.plans import common
 from spendmap.sources import geo, tables
@@ -328,3 +329,8 @@ def rolling_active_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases and distinct buyers of the last seven days, for every day and country."""
     daily = buyers.with_buyer_sketch(_with_day_and_country(spark, folder), ["day", "country_id"])
     return buyers.rolling_buyers(materialize(daily)).select("day", "country_id", "purchases", "buyers")
+
+
+def filter_ip_in_subnet(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored pairs of an address and a block whose address lies inside the block."""
+    return geo_ops.filter_ip_in_subnet(tables.address_block_pairs(spark, folder))

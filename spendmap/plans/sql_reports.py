@@ -22,6 +22,7 @@ from spendmap.sources import geo, tables
 PURCHASES_VIEW = "purchase_ips"
 BLOCKS_VIEW = "country_blocks"
 RANGES_VIEW = "country_block_ranges"
+PAIRS_VIEW = "address_block_pairs"
 
 # Numeric ranges of the blocks, cached once: SQL functions are inlined, so
 # computing them inside the report statement would repeat the CIDR parse in
@@ -83,3 +84,9 @@ def ip_in_subnet_sql(spark: SparkSession, pairs_view: str) -> DataFrame:
     return spark.sql(
         f"SELECT *, ip_in_subnet(ip, network) AS inside FROM IDENTIFIER(:v)", args={"v": pairs_view}
     )
+
+
+def sql_ip_in_subnet(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored pair with the answer of the SQL containment function."""
+    tables.address_block_pairs(spark, folder).createOrReplaceTempView(PAIRS_VIEW)
+    return ip_in_subnet_sql(spark, PAIRS_VIEW)

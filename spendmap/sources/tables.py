@@ -35,6 +35,11 @@ def purchase_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "purchase_arrivals")
 
 
+def address_block_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses and blocks to test against each other: ``pair_id, ip, network``."""
+    return load_table(spark, folder, "address_block_pairs")
+
+
 def geo_block_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of the IP-block-to-country file, with their line numbers."""
     return load_table(spark, folder, "geo_block_lines")
