@@ -8,12 +8,13 @@ content once the stream has processed everything available.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendmap.plans import common
 from spendmap.session import work_folder
 from spendmap.sources import tables
-from spendmap.streaming import jobs
-from spendmap.streaming.sinks import AppendTable, KeyedTable
+from spendmap.streaming import jobs, windows
+from spendmap.streaming.sinks import AppendTable, KeyedTable, SettlingTable
 
 
 def _purchases(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,24 +59,22 @@ def stream_country_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_category_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchases and spend per event hour and category."""
+    """Purchases and spend per event hour and category, of closed and open hours."""
     base = work_folder(spark, "stream_hourly_category_spend")
-    sink = KeyedTable(f"{base}/table", ("window_start", "category"))
-    jobs.run_until_caught_up(
-        jobs.hourly_category_spend(_purchases(spark, folder), sink, f"{base}/checkpoint")
-    )
-    return sink.read(spark, "window_start timestamp, category string, purchases bigint, total double")
+    hours = SettlingTable(f"{base}/table", windows.HOURLY_SCHEMA)
+    jobs.run_until_caught_up(windows.hourly_category_spend(_purchases(spark, folder), hours, f"{base}/checkpoint"))
+    return hours.read(spark).drop("final")
 
 
 def stream_daily_top_countries(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
-    """The three countries with the highest located spend on each event day."""
+    """The three countries with the highest located spend on each event day, closed or open."""
     base = work_folder(spark, "stream_daily_top_countries")
-    sink = KeyedTable(f"{base}/table", ("day", "country_id"))
+    days = SettlingTable(f"{base}/table", windows.DAILY_SCHEMA)
     index = common.geo_index(spark, folder)
     jobs.run_until_caught_up(
-        jobs.daily_country_spend(_purchases(spark, folder), index, sink, f"{base}/checkpoint")
+        windows.daily_top_countries(_purchases(spark, folder), index, days, f"{base}/checkpoint", n)
     )
-    return jobs.top_countries_per_day(sink.read(spark, "day date, country_id int, total double"), n)
+    return days.read(spark).where(F.col("rank") <= n).select("day", "rank", "country_id", "total")
 
 
 def stream_dedup_purchases(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,8 @@ the same checkpoint and sink continues where it stopped: the file source
 logs which files it has read, the state store holds the running aggregates,
 and a replayed micro-batch rewrites its own partition of the sink.
 
-Event time is ``event_ts`` (epoch milliseconds, UTC). Windowed jobs allow
-four days of lateness; they run in update mode so every window's current
-value is durable, and the watermark bounds the state they keep.
+Event time is ``event_ts`` (epoch milliseconds, UTC). Jobs that wait for late
+rows allow four days of lateness.
 """
 
 from __future__ import annotations
@@ -22,13 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendmap.operators import changes as change_ops
-from spendmap.operators.behaviour import event_day
 from spendmap.operators.geo import GeoIndex, with_ip_num
 from spendmap.sources.purchases import parse_purchase_lines
 from spendmap.sources.tables import PURCHASE_COLUMNS, PURCHASE_SCHEMA
 from spendmap.streaming.sinks import BATCH_COL, AppendTable, KeyedTable, read_batches
 
-LATENESS = "4 days"
 LATENESS_MS = 4 * 86_400_000
 
 DROP_LINE_SCHEMA = "file_name string, landed_at timestamp, line_no bigint, line string"
@@ -57,11 +54,6 @@ def read_stream(
     return reader.parquet(path)
 
 
-def with_event_time(purchases: DataFrame) -> DataFrame:
-    """Add ``ts``, the event time as a timestamp, watermarked with four days of lateness."""
-    return purchases.withColumn("ts", F.timestamp_millis("event_ts")).withWatermark("ts", LATENESS)
-
-
 def run_until_caught_up(writer: DataStreamWriter) -> None:
     """Process everything available now, in micro-batches, then stop."""
     query = writer.trigger(availableNow=True).start()
@@ -115,36 +107,6 @@ def country_spend(
     return _to(sink, checkpoint, agg)
 
 
-def hourly_category_spend(purchases: DataFrame, sink: KeyedTable, checkpoint: str) -> DataStreamWriter:
-    """Purchases and spend per (event hour, category), tolerating four days of lateness."""
-    agg = with_event_time(purchases).groupBy(F.window("ts", "1 hour"), "category").agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("total")
-    )
-    return _to(sink, checkpoint, agg.select(F.col("window.start").alias("window_start"), "category", "purchases", "total"))
-
-
-def daily_country_spend(
-    purchases: DataFrame, index: GeoIndex, sink: KeyedTable, checkpoint: str
-) -> DataStreamWriter:
-    """Located spend per (event day, country), tolerating four days of lateness."""
-    located = index.locate(with_ip_num(purchases), columns=("country_id",))
-    agg = (
-        with_event_time(located)
-        .groupBy(F.window("ts", "1 day"), event_day("event_ts").alias("day"), "country_id")
-        .agg(F.sum("amount").alias("total"))
-    )
-    return _to(sink, checkpoint, agg.select("day", "country_id", "total"))
-
-
-def top_countries_per_day(daily: DataFrame, n: int = 3) -> DataFrame:
-    """Rank 1..n countries of each day by total, then country id."""
-    from spendmap.operators.sales import top_n_per_group
-    from spendmap.operators.spend import country_order
-
-    ranked = top_n_per_group(daily, ["day"], country_order(), n)
-    return ranked.select("day", F.col("rank").cast("int"), "country_id", "total")
-
-
 # Row-level streams -----------------------------------------------------------
 
 

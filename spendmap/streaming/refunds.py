@@ -10,18 +10,17 @@ without a sale are handed on from one micro-batch to the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendmap.operators.behaviour import DAY_MS
 from spendmap.operators.geo import with_ip_num
 from spendmap.operators.refunds import REFUND_DAYS, sales_and_refunds
-from spendmap.streaming.jobs import LATENESS_MS, newest_before
-from spendmap.streaming.sinks import BATCH_COL, AppendTable, next_batch, read_batches
+from spendmap.streaming.jobs import LATENESS_MS
+from spendmap.streaming.sinks import AppendTable, SettlingTable
 
 REFUND_SCHEMA = "arrival_id bigint, event_ts bigint, good string, ip string, amount double"
-RAISED_SCHEMA = f"{REFUND_SCHEMA}, decided boolean"
 SALES_SCHEMA = "good string, ip_num bigint, period bigint, first_ts bigint, last_ts bigint"
 SPAN = REFUND_DAYS * DAY_MS
 
@@ -45,15 +44,7 @@ def without_sale(refunds: DataFrame, periods: DataFrame) -> DataFrame:
     return joined.where(~F.coalesce(backed, F.lit(False))).select(*refunds.columns)
 
 
-def _waiting(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """Refunds that a batch left undecided; only that batch's files are read."""
-    written = read_batches(spark, path)
-    if written is None:
-        return spark.createDataFrame([], REFUND_SCHEMA)
-    return written.where((F.col(BATCH_COL) == batch_id) & ~F.col("decided")).drop(BATCH_COL, "decided")
-
-
-def unbacked_refunds(arrivals: DataFrame, raised: AppendTable, checkpoint: str) -> DataStreamWriter:
+def unbacked_refunds(arrivals: DataFrame, raised: SettlingTable, checkpoint: str) -> DataStreamWriter:
     """Raise every refund for which no sale arrives in time, once, in ``raised``.
 
     A refund is decided when it lies more than four days behind the newest
@@ -63,30 +54,21 @@ def unbacked_refunds(arrivals: DataFrame, raised: AppendTable, checkpoint: str)
     writes nothing twice.
     """
     sales = AppendTable(f"{raised.path}/_sales")
-    progress = AppendTable(f"{raised.path}/_progress")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        progress.write(batch.agg(F.max("event_ts").alias("max_ts")), batch_id)
+        _, now = raised.clock(batch, batch_id)
         rows = sales_and_refunds(batch)
         sold = with_ip_num(rows.where("not refund")).where("ip_num is not null")
         sales.write(sale_periods(sold), batch_id)
 
         fresh = rows.where("refund").select("arrival_id", "event_ts", "good", "ip", "amount")
-        in_question = fresh.unionByName(_waiting(spark, raised.path, batch_id - 1))
+        in_question = fresh.unionByName(raised.open_rows(spark, batch_id - 1))
         oldest = in_question.agg(F.min("event_ts")).first()[0]
         known = sales.read(spark, SALES_SCHEMA)
         if oldest is not None:
             known = known.where(F.col("period") >= oldest // SPAN - 1)
-        now = newest_before(spark, progress, batch_id + 1)
         decided = F.lit(False) if now is None else F.col("event_ts") < now - LATENESS_MS
-        raised.write(without_sale(in_question, known).withColumn("decided", decided), batch_id)
+        raised.write(without_sale(in_question, known).withColumn("final", decided), batch_id)
 
     return arrivals.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
-
-
-def read_unbacked(spark: SparkSession, raised: AppendTable) -> DataFrame:
-    """All decided refunds, and those that wait since the last batch."""
-    final = raised.read(spark, RAISED_SCHEMA).where("decided")
-    waiting = _waiting(spark, raised.path, next_batch(spark, raised.path) - 1)
-    return final.unionByName(waiting.withColumn("decided", F.lit(False)))

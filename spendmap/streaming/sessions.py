@@ -9,28 +9,19 @@ batch starts from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendmap.operators.behaviour import SESSION_GAP_MS, join_sessions, session_slots
-from spendmap.streaming.jobs import LATENESS_MS, newest_before
-from spendmap.streaming.sinks import BATCH_COL, AppendTable, next_batch, read_batches
+from spendmap.streaming.jobs import LATENESS_MS
+from spendmap.streaming.sinks import SettlingTable
 
 SESSION_SCHEMA = "ip_num bigint, session_start bigint, session_end bigint, purchases bigint, total double"
-WRITTEN_SCHEMA = f"{SESSION_SCHEMA}, final boolean"
-
-
-def _open_sessions(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """The sessions that a batch left open; only that batch's files are read."""
-    written = read_batches(spark, path)
-    if written is None:
-        return spark.createDataFrame([], SESSION_SCHEMA)
-    return written.where((F.col(BATCH_COL) == batch_id) & ~F.col("final")).drop(BATCH_COL, "final")
 
 
 def buyer_sessions(
-    purchases: DataFrame, sessions: AppendTable, checkpoint: str, gap_ms: int = SESSION_GAP_MS
+    purchases: DataFrame, sessions: SettlingTable, checkpoint: str, gap_ms: int = SESSION_GAP_MS
 ) -> DataStreamWriter:
     """Keep the sessions of every valid address current in ``sessions``.
 
@@ -41,21 +32,12 @@ def buyer_sessions(
     purchases that counted, and only sessions of the last four days are carried
     on. A replayed batch writes nothing twice.
     """
-    progress = AppendTable(f"{sessions.path}/_progress")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        progress.write(batch.agg(F.max("event_ts").alias("max_ts")), batch_id)
-        before, now = (newest_before(spark, progress, b) for b in (batch_id, batch_id + 1))
+        before, now = sessions.clock(batch, batch_id)
         counted = batch if before is None else batch.where(F.col("event_ts") >= before - LATENESS_MS)
-        pieces = session_slots(counted, gap_ms).unionByName(_open_sessions(spark, sessions.path, batch_id - 1))
+        pieces = session_slots(counted, gap_ms).unionByName(sessions.open_rows(batch.sparkSession, batch_id - 1))
         closed = F.lit(False) if now is None else F.col("session_end") + gap_ms < now - LATENESS_MS
         sessions.write(join_sessions(pieces, gap_ms).withColumn("final", closed), batch_id)
 
     return purchases.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
-
-
-def read_sessions(spark: SparkSession, sessions: AppendTable) -> DataFrame:
-    """All sessions as they stand: every final one, and those that the last batch left open."""
-    final = sessions.read(spark, WRITTEN_SCHEMA).where("final").drop("final")
-    return final.unionByName(_open_sessions(spark, sessions.path, next_batch(spark, sessions.path) - 1))

@@ -10,7 +10,8 @@ writes nothing. Nothing is counted twice, lost or deleted.
 
 A :class:`KeyedTable` keeps, per key, the row from the latest batch that
 touched it; readers resolve that with one aggregation by key (no global sort).
-An :class:`AppendTable` keeps every row of every batch once.
+An :class:`AppendTable` keeps every row of every batch once. A
+:class:`SettlingTable` holds results that stay open for a while and are then final.
 """
 
 from __future__ import annotations
@@ -106,3 +107,47 @@ class KeyedTable:
         if self.deleted_col:
             out = out.where(~F.col(self.deleted_col)).drop(self.deleted_col)
         return out
+
+
+@dataclass
+class SettlingTable:
+    """Results that may still change for a while, and are final afterwards.
+
+    A batch writes, in one commit, the rows that became final in it and all rows
+    that are still open, told apart by a boolean ``final``. Each final row is
+    written once and never changes. The next batch starts from the open rows, for
+    which only the files of the last batch are read.
+    """
+
+    path: str
+    schema: str
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.path, batch_id)
+
+    def clock(self, batch: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
+        """The newest event time (``event_ts``) before this batch, and including it; null without any."""
+        progress, spark = f"{self.path}/_progress", batch.sparkSession
+        write_batch(batch.agg(F.max("event_ts").alias("newest")), progress, batch_id)
+        until = F.max(F.when(F.col(BATCH_COL) < batch_id, F.col("newest")))
+        seen = read_batches(spark, progress).where(F.col(BATCH_COL) <= batch_id)
+        return tuple(seen.agg(until, F.max("newest")).first())
+
+    def open_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that a batch left open."""
+        written = read_batches(spark, self.path)
+        if written is None:
+            return spark.createDataFrame([], self.schema)
+        return written.where((F.col(BATCH_COL) == batch_id) & ~F.col("final")).drop(BATCH_COL, "final")
+
+    def final_rows(self, spark: SparkSession) -> DataFrame:
+        """All rows that are final."""
+        written = read_batches(spark, self.path)
+        if written is None:
+            return spark.createDataFrame([], self.schema)
+        return written.where("final").drop(BATCH_COL, "final")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Final rows and those still open, with ``final``."""
+        still_open = self.open_rows(spark, next_batch(spark, self.path) - 1).withColumn("final", F.lit(False))
+        return self.final_rows(spark).withColumn("final", F.lit(True)).unionByName(still_open)

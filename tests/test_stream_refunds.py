@@ -1,8 +1,8 @@
 import random
 
 from spendmap.streaming import jobs
-from spendmap.streaming.refunds import RAISED_SCHEMA, read_unbacked, unbacked_refunds
-from spendmap.streaming.sinks import AppendTable
+from spendmap.streaming.refunds import REFUND_SCHEMA, unbacked_refunds
+from spendmap.streaming.sinks import SettlingTable
 
 DAY = 86_400_000
 SCHEMA = f"arrival_id bigint, {jobs.PURCHASE_SCHEMA}"
@@ -12,7 +12,7 @@ def test_refunds_are_raised_once_and_wait_for_late_sales(spark, tmp_path):
     rng = random.Random(6)
     # Made-up deliveries of a month. Sales and refunds come up to four days late, and the first 14 days
     # hold few sales, so that limits of exactly 14 days matter.
-    landing, table = str(tmp_path / "landing"), AppendTable(str(tmp_path / "raised"))
+    landing, table = str(tmp_path / "landing"), SettlingTable(str(tmp_path / "raised"), REFUND_SCHEMA)
     seen, newest, raised = [], None, set()
     for day in range(0, 32, 4):
         rows = []
@@ -36,9 +36,9 @@ def test_refunds_are_raised_once_and_wait_for_late_sales(spark, tmp_path):
             times = sales.get((good, int(ip.rsplit(".", 1)[1])), []) if ip and ip != "x" else []
             if amount < 0 and not any(ts - 14 * DAY <= s <= ts for s in times):
                 expected.add((key, ts, good, ip, amount, ts < newest - 4 * DAY))
-        got = [tuple(r) for r in read_unbacked(spark, table).collect()]
+        got = [tuple(r) for r in table.read(spark).collect()]
         assert len(got) == len(set(got)) and set(got) == expected
-        decided = {tuple(r)[:6] for r in table.read(spark, RAISED_SCHEMA).where("decided").collect()}
+        decided = {(*r, True) for r in table.final_rows(spark).collect()}
         assert raised <= decided
         raised = decided
     assert 50 < len(raised) < len(seen) / 3

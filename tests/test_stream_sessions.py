@@ -1,8 +1,8 @@
 import random
 
 from spendmap.streaming import jobs
-from spendmap.streaming.sessions import buyer_sessions, read_sessions
-from spendmap.streaming.sinks import AppendTable
+from spendmap.streaming.sessions import SESSION_SCHEMA, buyer_sessions
+from spendmap.streaming.sinks import SettlingTable
 
 GAP, LATENESS, HOUR = 1_800_000, 4 * 86_400_000, 3_600_000
 
@@ -29,7 +29,7 @@ def test_sessions_of_every_batch(spark, tmp_path):
             ts = day * 24 * HOUR + rng.randrange(40) * GAP + rng.choice([0, 0, 1]) - late
             rows.append((rng.choice([1, 1, 1, 2, 3]), ts, float(rng.randrange(100))))
         deliveries.append(rows)
-    landing, table = str(tmp_path / "landing"), AppendTable(str(tmp_path / "sessions"))
+    landing, table = str(tmp_path / "landing"), SettlingTable(str(tmp_path / "sessions"), SESSION_SCHEMA)
     counted, newest, finals = [], None, set()
     for rows in deliveries:
         frame = spark.createDataFrame([("x", a, ts, "c", f"0.0.0.{ip}") for ip, ts, a in rows], jobs.PURCHASE_SCHEMA)
@@ -39,8 +39,8 @@ def test_sessions_of_every_batch(spark, tmp_path):
         jobs.run_until_caught_up(buyer_sessions(stream, table, str(tmp_path / "checkpoint")))
         counted += [r for r in rows if newest is None or r[1] >= newest - LATENESS]
         newest = max([r[1] for r in rows] + [newest or 0])
-        assert sorted(map(tuple, read_sessions(spark, table).collect())) == plain_sessions(counted)
-        written = [tuple(r)[:5] for r in table.read(spark, "").where("final").collect()]
+        assert sorted(map(tuple, table.read(spark).drop("final").collect())) == plain_sessions(counted)
+        written = [tuple(r) for r in table.final_rows(spark).collect()]
         assert len(written) == len(set(written)) and finals <= set(written)
         finals = set(written)
     assert len(counted) < 8 * 150 and finals
