@@ -32,8 +32,9 @@ REACH = LENGTH - ANCHOR_BYTES
 GROUP_SUFFIXES = 20_000
 STEP = 20
 BATCH_SUFFIXES = 20_000
-# Anchors or spans to look up, up to which their table is broadcast instead of shuffling the texts to it.
-BROADCAST_ENTRIES = 500_000
+# Bits of the filter that tells which texts need not be looked up (16 MB), and of one of its rows.
+FILTER_BITS = 1 << 27
+ROW_BITS = 1 << 15
 
 RUN = "anchor long, context long, text_key long, place int, nearest int, farthest int"
 
@@ -130,7 +131,7 @@ def _suffixes(texts: DataFrame, asked: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     names = [column.split()[0] for column in SUFFIX.split(", ")]
-    one_each = texts.join(asked, "text_key").select("_text", "text_key", "runs").dropDuplicates(["text_key"])
+    one_each = texts.join(asked.hint("shuffle_hash"), "text_key").select("_text", "text_key", "runs").dropDuplicates(["text_key"])
     return one_each.mapInArrow(cut, SUFFIX)
 
 
@@ -248,10 +249,21 @@ def _induced_spans(suffixes: DataFrame) -> DataFrame:
     return ordered.mapInArrow(induce, "text_key long, first int, end int")
 
 
-def _broadcast_if_few(table: DataFrame, entries: str) -> DataFrame:
-    """Broadcast a stored table with an array column if all its arrays together are small."""
-    total = table.agg(F.sum(F.size(entries))).first()[0] or 0
-    return F.broadcast(table) if total <= BROADCAST_ENTRIES else table
+def _split_by_filter(texts: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts that may have a row in ``table``, by ``text_key``, and texts that certainly have none.
+
+    One bit stands for each key. The bits have a fixed size at any number of
+    texts, so they can be broadcast, and texts without a row need not be shuffled.
+    """
+    bit = F.pmod("text_key", F.lit(FILTER_BITS))
+    marks = table.select((bit / ROW_BITS).cast("int").alias("_row"), (bit % ROW_BITS).alias("_bit"))
+    marks = F.broadcast(marks.groupBy("_row").agg(F.bitmap_construct_agg("_bit").alias("_marks")))
+    marked = texts.withColumns({"_row": (bit / ROW_BITS).cast("int"), "_bit": (bit % ROW_BITS).cast("int")})
+    marked = marked.join(marks, "_row", "left")
+    byte = F.substring("_marks", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))
+    found = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), F.col("_bit") % 8) == 1
+    found = F.coalesce(found, F.lit(False))
+    return tuple(marked.where(side).select(*texts.columns) for side in (found, ~found))
 
 
 def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -278,8 +290,9 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     run = F.struct("anchor", "run.place", "run.nearest", "run.farthest", (F.col("n") > 1).alias("known"),
                    (F.col("contexts") > GROUP_SUFFIXES).alias("many"))
     asked = contexts.where("contexts > 1").groupBy(F.col("run.text_key").alias("text_key")).agg(F.collect_list(run).alias("runs"))
-    asked = _broadcast_if_few(stored(asked, "asked-anchors"), "runs")
-    induced = _induced_spans(_suffixes(texts, asked))
+    asked = stored(asked, "asked-anchors")
+    holding, _ = _split_by_filter(texts, asked)
+    induced = _induced_spans(_suffixes(holding, asked))
     return whole.union(induced).groupBy("text_key").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
 
@@ -292,16 +305,18 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: list[str] | None =
     with ``output`` a column of that name with the remaining text, where a cut
     within a character leaves a replacement mark.
 
+    Only texts that hold a repeat are shuffled, whatever the size of the corpus.
+
     A null text counts as empty. Repeated rows remove each other, an empty table
     stays empty, and columns with the names of new ones are replaced.
     """
     spans = stored(repeated_spans(docs, text), "repeated-spans")
-    spans = _broadcast_if_few(spans, "spans")
     carried = list(docs.columns if keep is None else keep)
     content = F.coalesce(F.col(text).cast("string"), F.lit(""))
     source = docs.select(*carried, content.alias("_whole"), F.xxhash64(content).alias("text_key"))
-    joined = source.join(spans, "text_key", "left").drop("text_key")
-    return _without_spans(joined, carried, output)
+    touched, whole = _split_by_filter(source, spans)
+    joined = touched.join(spans.hint("shuffle_hash"), "text_key", "left")
+    return _without_spans(joined.unionByName(whole, allowMissingColumns=True).drop("text_key"), carried, output)
 
 
 def _without_spans(joined: DataFrame, carried: list[str], output: str | None) -> DataFrame:
@@ -339,5 +354,5 @@ def _without_spans(joined: DataFrame, carried: list[str], output: str | None) ->
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document repeats text found elsewhere in the corpus, and a hash of the rest."""
-    return remove_repeats(load_table(spark, folder, "documents"), keep=["doc_id"])
+    """Each document without the text found elsewhere in the corpus, how much that was, and a hash of the rest."""
+    return remove_repeats(load_table(spark, folder, "documents"), keep=["doc_id"], output="text")
