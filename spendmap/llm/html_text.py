@@ -10,6 +10,7 @@ is left out.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -27,9 +28,12 @@ TOKEN = re.compile(
     r"((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"?|'[^']*+'?|[^\s>\"'][^\s>]*+)?+)?+)*+)(?:>|\Z)",
     re.DOTALL | re.ASCII,
 )
-HIDDEN_BY_ATTRIBUTE = re.compile(
-    r"(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE
+ATTRIBUTE = re.compile(
+    r"([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"?|'([^']*+)'?|([^\s>]*+)))?+", re.DOTALL | re.ASCII
 )
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Columns that one table cell can span.
+MOST_COLUMNS = 1000
 # A space that layout must keep, while a line is being put together.
 HARD_SPACE = "\0"
 
@@ -64,6 +68,23 @@ ENDS_PARAGRAPH = BLOCKS - {"body", "html", "li", "dt", "dd", "tr", "option", "ca
 PARAGRAPH_SCOPE = {"td", "th", "li", "table", "button", "caption"}
 
 
+def attribute(attributes: str, name: str) -> str | None:
+    """Value of a tag's attribute, empty if it has none; null if there is no such attribute."""
+    if name not in attributes.lower():
+        return None
+    for found in ATTRIBUTE.finditer(attributes):
+        if found[1].lower() == name:
+            return unescape(found[2] or found[3] or found[4] or "")
+    return None
+
+
+def is_hidden(attributes: str) -> bool:
+    """Whether a tag's attributes keep its element from being shown."""
+    if attribute(attributes, "hidden") is not None:
+        return True
+    return bool(NOT_DISPLAYED.search(attribute(attributes, "style") or ""))
+
+
 @dataclass
 class Flow:
     """Finished lines and the line in progress of a page, list item or table cell."""
@@ -97,6 +118,10 @@ class Flow:
         return self.lines
 
 
+# Lines of a table cell, and the columns that it spans.
+Cell = tuple[list[str], int]
+
+
 @dataclass
 class Element:
     """An open element; ``outer`` is the flow to return to where it has its own."""
@@ -104,7 +129,8 @@ class Element:
     tag: str
     outer: Flow | None = None
     number: int | None = None
-    rows: list[list[list[str]]] | None = None
+    rows: list[list[Cell]] | None = None
+    columns: int = 1
 
 
 class Page:
@@ -114,6 +140,8 @@ class Page:
         self.flow = Flow()
         self.open: list[Element] = []
         self.depth: dict[str, int] = {}
+        # Places of each tag's open elements among all open ones, outermost first.
+        self.places: dict[str, list[int]] = {}
         self.hidden = 0
 
     def render(self, html: str) -> str:
@@ -178,18 +206,21 @@ class Page:
         if tag in VOID:
             return
         element = Element(tag)
-        if self.hidden or tag in NOT_SHOWN or (attributes and HIDDEN_BY_ATTRIBUTE.search(attributes)):
+        if self.hidden or tag in NOT_SHOWN or (attributes and is_hidden(attributes)):
             self.hidden += 1
             element.number = -1
         elif tag in ("li", "td", "th"):
             element.outer, self.flow = self.flow, Flow()
+            columns = attribute(attributes, "colspan") or ""
+            element.columns = min(max(1, int(columns)), MOST_COLUMNS) if re.fullmatch("[0-9]{1,9}", columns) else 1
         elif tag == "ol":
-            first = re.search(r"start\s*=\s*[\"']?(\d{1,9})", attributes)
-            element.number = int(first[1]) if first else 1
+            first = attribute(attributes, "start") or ""
+            element.number = int(first) if re.fullmatch("[0-9]{1,9}", first) else 1
         elif tag == "table":
             element.rows = []
         elif tag == "tr" and (table := self.nearest("table")):
             table.rows.append([])
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append(element)
         self.depth[tag] = self.depth.get(tag, 0) + 1
 
@@ -202,24 +233,25 @@ class Page:
 
     def end_open(self, tags: set[str], scope: set[str]) -> None:
         """Close the innermost open element among ``tags``, with all inside it, unless ``scope`` is nearer."""
-        while any(self.depth.get(tag) for tag in tags):
-            place = len(self.open) - 1
-            while place >= 0 and self.open[place].tag not in tags:
-                if self.open[place].tag in scope:
-                    return
-                place -= 1
+        while (place := self.innermost(tags)) > self.innermost(scope):
             while len(self.open) > place:
                 self.close()
             if len(tags) == 1:
                 return
 
+    def innermost(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element among ``tags``, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
+
     def nearest(self, *tags: str) -> Element | None:
-        return next((e for e in reversed(self.open) if e.tag in tags and e.number != -1), None)
+        place = self.innermost(tags)
+        return None if place < 0 else self.open[place]
 
     def close(self) -> None:
         element = self.open.pop()
         tag = element.tag
         self.depth[tag] -= 1
+        self.places[tag].pop()
         if self.hidden:
             self.hidden -= 1
             return
@@ -230,7 +262,7 @@ class Page:
             elif (table := self.nearest("table")) is not None:
                 if not table.rows:
                     table.rows.append([])
-                table.rows[-1].append(lines)
+                table.rows[-1].append((lines, element.columns))
             else:
                 self.flow.add(lines)
         elif element.rows is not None:
@@ -248,21 +280,35 @@ class Page:
             self.flow.add([marker + lines[0], *rest])
 
 
-def aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Lines of a table whose cells start in the same column in every row."""
+def aligned(rows: list[list[Cell]]) -> list[str]:
+    """Lines of a table whose columns start at the same place in every row."""
     widths: list[int] = []
-    for row in rows:
-        widths += [0] * (len(row) - len(widths))
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], *map(len, cell), 0) if cell else widths[k]
+    # Cells of one column first; a wider one then stretches the last of its columns if it has to.
+    for spanning in (False, True):
+        for row in rows:
+            column = 0
+            for cell, columns in row:
+                widths += [0] * (column + columns - len(widths))
+                if spanning == (columns > 1):
+                    missing = max(map(len, cell), default=0) - _room(widths, column, columns)
+                    widths[column + columns - 1] += max(0, missing)
+                column += columns
     lines = []
     for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            cells = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths, strict=False)]
-            lines.append("  ".join(cells).rstrip())
+        for k in range(max((len(cell) for cell, _ in row), default=0)):
+            column, parts = 0, []
+            for cell, columns in row:
+                parts.append((cell[k] if k < len(cell) else "").ljust(_room(widths, column, columns)))
+                column += columns
+            lines.append("  ".join(parts).rstrip())
     return lines
 
 
+def _room(widths: list[int], column: int, columns: int) -> int:
+    """Width of neighbouring columns and the gaps between them."""
+    return sum(widths[column : column + columns]) + 2 * (columns - 1)
+
+
 def visible_text(html: str | None) -> str:
     """All text that a browser would show for the page, laid out in lines."""
     return Page().render(html) if html else ""
