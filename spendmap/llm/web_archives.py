@@ -24,6 +24,8 @@ from datetime import datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from spendmap.llm.storage import stored
 
@@ -169,10 +171,7 @@ def warc_record(archive: str, capture: Capture, original: dict | None) -> bytes:
 def _per_archive(files: DataFrame, schema: str, read: Callable[[dict, io.BufferedIOBase], Iterator[tuple]]) -> DataFrame:
     """Apply ``read`` to each file's other columns and stream; rows leave in batches of bounded size."""
     names = [part.strip().split()[0] for part in schema.split(",")]
-    empty = files.sparkSession.createDataFrame([], schema)
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    arrow = to_arrow_schema(empty.schema)
+    arrow = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(v, t.type) for v, t in zip(zip(*rows), arrow)], names=names)
