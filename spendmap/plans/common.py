@@ -28,8 +28,9 @@ def blocks(
     return geo_index(spark, folder, country_field=country_field).parsed_blocks()
 
 
-# Geo indexes already built in this application, by (application, folder, options).
-_INDEXES: dict[tuple, GeoIndex] = {}
+# Geo indexes already built in this application, each with the version of the geo file it was
+# built from, by (application, folder, options).
+_INDEXES: dict[tuple, tuple[tuple, GeoIndex]] = {}
 
 
 def geo_index(
@@ -40,15 +41,15 @@ def geo_index(
 ) -> GeoIndex:
     """Lookup tables over the geo file's valid IPv4 blocks.
 
-    The geo file is static lookup data, so its index is built once per
-    application and folder and reused by every job; call
-    :func:`clear_geo_indexes` after replacing the file.
+    The geo file is lookup data that seldom changes, so its index is built once
+    per application and folder and reused by every job, until the file is replaced.
     """
+    version = tables.table_version(tables.geo_block_lines(spark, folder))
     key = (application_id(spark), folder.rstrip("/"), inclusive, country_field)
-    index = _INDEXES.get(key)
-    if index is None:
+    built_from, index = _INDEXES.get(key, (None, None))
+    if built_from != version:
         index = GeoIndex(parse_blocks(spark, folder, country_field), inclusive=inclusive)
-        _INDEXES[key] = index
+        _INDEXES[key] = version, index
     return index
 
 

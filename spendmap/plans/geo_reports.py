@@ -9,6 +9,8 @@ smallest country id.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,22 +176,34 @@ def spend_by_continent(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def address_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """``ip_num, purchases, amount``: rows and their total per valid address, stored for several joins.
+
+    The purchases are read once, and the hot address is combined inside each map
+    task before the shuffle. What follows joins this smaller table.
+    """
+    p = common.purchases(spark, folder).where(F.col("ip_num").isNotNull())
+    return materialize(
+        p.groupBy("ip_num").agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount"))
+    )
+
+
 def match_mode_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Per country, spend under longest-prefix, all-blocks and edge-inclusive matching."""
-    p = common.purchases(spark, folder)
-    longest = spend.spend_by_country(p, common.geo_index(spark, folder)).select(
-        "country_id", F.col("total").alias("longest_total")
-    )
-    every = spend.spend_by_country_all(p, common.geo_index(spark, folder)).select(
-        "country_id", F.col("total").alias("all_total")
-    )
-    inclusive = spend.spend_by_country(p, common.geo_index(spark, folder, inclusive=True)).select(
-        "country_id", F.col("total").alias("inclusive_total")
+    addresses = address_spend(spark, folder)
+    strict, edges = common.geo_index(spark, folder), common.geo_index(spark, folder, inclusive=True)
+    matches = {
+        "longest_total": strict.locate(addresses, columns=("country_id",)),
+        "all_total": strict.pairs(addresses, columns=("country_id",)),
+        "inclusive_total": edges.locate(addresses, columns=("country_id",)),
+    }
+    every = reduce(
+        DataFrame.unionByName,
+        [rows.select("country_id", "amount", F.lit(name).alias("mode")) for name, rows in matches.items()],
     )
-    merged = longest.join(every, "country_id", "full").join(inclusive, "country_id", "full")
-    return merged.select(
-        "country_id",
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("longest_total", "all_total", "inclusive_total")],
+    totals = [F.sum(F.when(F.col("mode") == name, F.col("amount"))) for name in matches]
+    return every.groupBy("country_id").agg(
+        *[F.coalesce(total, F.lit(0.0)).alias(name) for total, name in zip(totals, matches)]
     )
 
 
@@ -231,37 +245,39 @@ def address_country_map(
 
 
 def unlocated_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchases that no block locates, counted by reason."""
-    p = common.purchases(spark, folder)
-    strict = common.geo_index(spark, folder)
-    edges = common.geo_index(spark, folder, inclusive=True)
-    lost = strict.locate(p, how="left", columns=("country_id",)).where(F.col("country_id").isNull())
-    valid = lost.where(F.col("ip_num").isNotNull())
-    on_edge = edges.semi(valid).select("ip_num", "amount", F.lit("block_edge").alias("reason"))
-    no_block = edges.anti(valid).select("ip_num", "amount", F.lit("no_block").alias("reason"))
-    bad = lost.where(F.col("ip_num").isNull()).select(
-        "ip_num",
-        "amount",
-        F.when(F.col("ip").isNull(), F.lit("null_ip")).otherwise(F.lit("invalid_ip")).alias("reason"),
+    """Purchases that no block locates, counted by reason.
+
+    Each purchase is looked up twice in the same pass: strictly inside the
+    blocks, and with their edges.
+    """
+    p = common.purchases(spark, folder).select("ip", "ip_num", "amount")
+    strict, edges = common.geo_index(spark, folder), common.geo_index(spark, folder, inclusive=True)
+    lost = strict.anti(p)
+    looked_up = edges.locate(lost, how="left", columns=("country_id",))
+    reason = (
+        F.when(F.col("ip").isNull(), "null_ip")
+        .when(F.col("ip_num").isNull(), "invalid_ip")
+        .when(F.col("country_id").isNotNull(), "block_edge")
+        .otherwise("no_block")
     )
-    return on_edge.unionByName(no_block).unionByName(bad).groupBy("reason").agg(
+    return looked_up.groupBy(reason.alias("reason")).agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("total")
     )
 
 
 def block_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per geo line: purchases it contains, purchases it is chosen for and their spend."""
-    p = common.purchases(spark, folder)
+    addresses = address_spend(spark, folder)
     index = common.geo_index(spark, folder)
     contained = (
-        index.pairs(p.select("ip_num"), columns=("line_no",))
+        index.pairs(addresses, columns=("line_no",))
         .groupBy("line_no")
-        .agg(F.count(F.lit(1)).alias("contained"))
+        .agg(F.sum("purchases").alias("contained"))
     )
     chosen = (
-        index.locate(p.select("ip_num", "amount"), columns=("range_lo", "prefix_len", "country_id"))
+        index.locate(addresses, columns=("range_lo", "prefix_len", "country_id"))
         .groupBy("range_lo", "prefix_len", "country_id")
-        .agg(F.count(F.lit(1)).alias("chosen"), F.sum("amount").alias("chosen_total"))
+        .agg(F.sum("purchases").alias("chosen"), F.sum("amount").alias("chosen_total"))
     )
     lines = common.blocks(spark, folder).select(
         "line_no", "network", "country_id", "prefix_len", "range_lo"

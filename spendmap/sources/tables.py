@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PURCHASE_COLUMNS = ["good", "amount", "event_ts", "category", "ip"]
 PURCHASE_SCHEMA = "good string, amount double, event_ts bigint, category string, ip string"
@@ -60,6 +61,12 @@ def report_changes(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "report_changes")
 
 
+def table_version(table: DataFrame) -> tuple:
+    """Row count, newest change and largest file of a small table, which differ once it is replaced."""
+    newest, largest = (F.max(f"_metadata.{name}") for name in ("file_modification_time", "file_size"))
+    return tuple(table.agg(F.count(F.lit(1)), newest, largest).first())
+
+
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is none yet; other errors are raised."""
     try:

@@ -123,7 +123,8 @@ def dedup_purchases(purchases: DataFrame, sink: AppendTable, checkpoint: str) ->
     four days before the newest event seen. Older purchases are not compared:
     they always pass, so a late purchase is never lost, and only a repeat that
     late may be kept again. (Spark's own streaming de-duplication would discard
-    every row behind the watermark.)
+    every row behind the watermark.) Batches that hold only such older purchases
+    are not opened.
     """
     progress = AppendTable(f"{sink.path}/_progress")
 
@@ -135,12 +136,18 @@ def dedup_purchases(purchases: DataFrame, sink: AppendTable, checkpoint: str) ->
         if written is not None:
             earlier = written.where(F.col(BATCH_COL) < batch_id)
             if newest is not None:
-                earlier = earlier.where(F.col("event_ts").isNull() | (F.col("event_ts") >= newest - LATENESS_MS))
+                recent = F.col("event_ts").isNull() | (F.col("event_ts") >= newest - LATENESS_MS)
+                live = read_batches(spark, progress.path).where(
+                    F.col("undated") | (F.col("max_ts") >= newest - LATENESS_MS)
+                )
+                numbers = [r[0] for r in live.select(BATCH_COL).distinct().collect()]
+                earlier = earlier.where(F.col(BATCH_COL).isin(numbers) & recent)
             earlier = earlier.select(*[F.col(c).alias(f"_{c}") for c in PURCHASE_COLUMNS])
             equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PURCHASE_COLUMNS]
             rows = rows.join(earlier, equal, "left_anti")
         sink.write(rows, batch_id)
-        progress.write(batch.agg(F.max("event_ts").alias("max_ts")), batch_id)
+        undated = F.coalesce(F.max(F.col("event_ts").isNull()), F.lit(False))
+        progress.write(batch.agg(F.max("event_ts").alias("max_ts"), undated.alias("undated")), batch_id)
 
     return purchases.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
@@ -177,15 +184,18 @@ def purchase_ingest(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_purchase_lines(batch)
-        good.write(
-            parsed.where(F.col("status") == "good").select("file_name", "line_no", *PURCHASE_COLUMNS),
-            batch_id,
-        )
-        bad.write(
-            parsed.where(F.col("status") == "bad").select("file_name", "line_no", "line", "reason"),
-            batch_id,
-        )
+        parsed = parse_purchase_lines(batch).persist()  # parsed once for both outputs
+        try:
+            good.write(
+                parsed.where(F.col("status") == "good").select("file_name", "line_no", *PURCHASE_COLUMNS),
+                batch_id,
+            )
+            bad.write(
+                parsed.where(F.col("status") == "bad").select("file_name", "line_no", "line", "reason"),
+                batch_id,
+            )
+        finally:
+            parsed.unpersist()
 
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 

@@ -10,6 +10,8 @@ writes nothing. Nothing is counted twice, lost or deleted.
 
 A :class:`KeyedTable` keeps, per key, the row from the latest batch that
 touched it; readers resolve that with one aggregation by key (no global sort).
+Every few batches it merges them into a new base, so a read opens few batches
+however long the stream has run.
 An :class:`AppendTable` keeps every row of every batch once. A
 :class:`SettlingTable` holds results that stay open for a while and are then final.
 """
@@ -28,6 +30,7 @@ BATCH_COL = "_batch"
 ATTEMPT_COL = "_attempt"
 # Spark's readers skip this folder when they list the table's partitions.
 COMMITS = "_commits"
+BASES = "_bases"
 
 
 def _commits(spark: SparkSession, path: str) -> DataFrame | None:
@@ -53,14 +56,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     marks = {BATCH_COL: F.lit(batch_id).cast("long"), ATTEMPT_COL: F.lit(f"a{attempt}")}
     df.withColumns(marks).write.mode("append").partitionBy(*marks).parquet(path)
     record = spark.range(1).select(*[value.alias(name) for name, value in marks.items()])
-    record.coalesce(1).write.mode("append").parquet(f"{path}/{COMMITS}")
+    record.coalesce(1).write.mode("append").partitionBy(BATCH_COL).parquet(f"{path}/{COMMITS}")
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """All committed batches, or None when no rows were written yet."""
+def read_batches(spark: SparkSession, path: str, first: int = 0) -> DataFrame | None:
+    """All committed batches from number ``first`` on, or None when no rows were written yet.
+
+    Files of earlier batches, and their commit records, are not opened.
+    """
     rows, done = read_if_written(spark, path), _commits(spark, path)
     if rows is None or done is None:
         return None
+    if first:
+        rows, done = rows.where(F.col(BATCH_COL) >= first), done.where(F.col(BATCH_COL) >= first)
     return rows.join(done, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL)
 
 
@@ -85,28 +93,49 @@ class KeyedTable:
     """Latest row per key across micro-batches (update-mode output made durable).
 
     ``deleted_col``, when set, names a boolean column marking keys whose latest
-    change removes them.
+    change removes them. After ``merge_every`` batches, the latest rows are
+    written as a new base, committed like a batch; readers take the newest base
+    and the batches after it. Older files stay on disk, unread.
     """
 
     path: str
     keys: tuple[str, ...]
     deleted_col: str | None = None
+    merge_every: int = 10
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
         write_batch(df, self.path, batch_id)
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        batches = read_batches(spark, self.path)
+        if batch_id + 1 - next_batch(spark, self._bases) >= self.merge_every:
+            latest = self._latest(spark)
+            if latest is not None:
+                write_batch(latest, self._bases, batch_id)
+
+    @property
+    def _bases(self) -> str:
+        return f"{self.path}/{BASES}"
+
+    def _latest(self, spark: SparkSession) -> DataFrame | None:
+        """The latest row of every key that is not deleted, or None when nothing was written yet."""
+        after = next_batch(spark, self._bases)
+        batches = read_batches(spark, self.path, after)
+        base = read_batches(spark, self._bases, after - 1) if after else None
         if batches is None:
-            return spark.createDataFrame([], schema)
+            return None
+        if base is not None:
+            batches = batches.unionByName(base)
         values = [c for c in batches.columns if c not in self.keys and c != BATCH_COL]
         latest = batches.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
         )
         out = latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-        if self.deleted_col:
-            out = out.where(~F.col(self.deleted_col)).drop(self.deleted_col)
-        return out
+        return out.where(~F.col(self.deleted_col)) if self.deleted_col else out
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        latest = self._latest(spark)
+        if latest is None:
+            return spark.createDataFrame([], schema)
+        return latest.drop(self.deleted_col) if self.deleted_col else latest
 
 
 @dataclass
