@@ -9,7 +9,9 @@ nothing maps to itself.
 
 from __future__ import annotations
 
+import os
 import re
+import secrets
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -344,6 +346,8 @@ def replace_personal_data(
     alike, other columns stay as they are, and columns with the names of new
     ones are replaced. Runs on each text by itself, without a shuffle.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     made: list[Surrogates] = []
 
     def compute(column: pa.Array) -> dict[str, object]:
@@ -375,7 +379,19 @@ def surrogate_collisions(replaced: DataFrame) -> DataFrame:
     )
 
 
-def document_surrogates(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
-    """Every document's text with personal data replaced, and how many entities it held."""
+def surrogate_key() -> str:
+    """The secret key in the environment variable ``SURROGATE_KEY``, or else a new random one.
+
+    Surrogates of a random key agree within one run, but with no other run, and
+    nobody can undo them.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def document_surrogates(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document's text with personal data replaced, and how many entities it held.
+
+    Without a ``key``, that of :func:`surrogate_key` is used.
+    """
     docs = load_table(spark, folder, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, key)
+    return replace_personal_data(docs, key or surrogate_key())
