@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendmap.llm.components import connected_components
@@ -223,16 +223,22 @@ def _families(shared: DataFrame) -> DataFrame:
     """Connect the sets that share a signature: for every set ``a``, the smallest ``b`` of its family.
 
     A set must share a least number of signatures to have a partner. Sets below
-    it are left out first, twice, so passages that many documents quote do not
-    tie those together.
+    it are left out first, twice. Of the others, each leaves out its most frequent
+    signatures, one fewer than that number: by a common order of all signatures,
+    the last one that a set and its partner share stays in both. So passages that
+    many documents quote do not tie those together.
     """
     for _ in range(2):
         enough = shared.groupBy("set", "slot").agg(F.count(F.lit(1)).alias("n")).where("n >= shiftright(slot, 1)")
         shared = shared.join(enough.select("set", "slot"), ["set", "slot"], "left_semi")
-        several = shared.groupBy("signature").agg(F.min("set").alias("b"), F.max("set").alias("last")).where("b < last")
-        shared = stored(shared.join(several.select("signature", "b"), "signature"), "shared-signatures")
-        edges, shared = shared.select(F.col("set").alias("a"), "b"), shared.drop("b")
-    return connected_components(edges, "families")
+        holders = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+        frequent = stored(shared.join(holders, "signature"), "shared-signatures")
+        shared = frequent.drop("holders")
+    order = Window.partitionBy("set", "slot").orderBy(F.desc("holders"), F.desc("signature"))
+    rare = frequent.withColumn("place", F.row_number().over(order)).where("place >= shiftright(slot, 1)")
+    rare = stored(rare.select("signature", "set"), "rare-signatures")
+    first = rare.groupBy("signature").agg(F.min("set").alias("b"))
+    return connected_components(rare.join(first, "signature").select(F.col("set").alias("a"), "b"), "families")
 
 
 def links_within(keys: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

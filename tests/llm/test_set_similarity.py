@@ -117,3 +117,13 @@ def test_components_of_chains_stars_and_loops(spark):
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     expected = {(i, 100) for i in range(101, 161)} | {(i, 5) for i in range(1000, 1300)} | {(9, 8), (250, 200), (300, 200)}
     assert {tuple(r) for r in found} == expected
+
+
+def test_quoted_passages_do_not_tie_families_together(spark):
+    """A ring of sets that share two signatures with each neighbour, but need three to have a partner."""
+    ring = [(s % 200, i, 6) for i in range(100) for s in range(2 * i, 2 * i + 4)]
+    pair = [(s, i, 6) for i in (500, 501) for s in (900, 901, 902)]
+    shared = spark.createDataFrame(ring + pair, "signature long, set long, slot long")
+    found = {tuple(r) for r in set_similarity._families(shared).collect()}
+    assert (501, 500) in found
+    assert len(found) < 10
