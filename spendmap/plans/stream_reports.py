@@ -85,8 +85,11 @@ def stream_dedup_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return sink.read(spark, jobs.PURCHASE_SCHEMA)
 
 
-def run_late_rows(spark: SparkSession, purchases_path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream purchase files under ``purchases_path`` and return the late-row side output."""
+def run_late_rows(spark: SparkSession, purchases_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream purchase files under ``purchases_path`` and return the late-row side output.
+
+    A micro-batch takes all files that have landed, unless a number is given.
+    """
     base = work_folder(spark, "stream_late_rows")
     late, progress = AppendTable(f"{base}/late"), AppendTable(f"{base}/progress")
     stream = jobs.read_stream(spark, purchases_path, jobs.PURCHASE_SCHEMA, max_files_per_trigger)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -155,23 +155,35 @@ def dedup_purchases(purchases: DataFrame, sink: AppendTable, checkpoint: str) ->
 def late_rows(
     purchases: DataFrame, late: AppendTable, progress: AppendTable, checkpoint: str
 ) -> DataStreamWriter:
-    """Side output of rows older than the watermark when they arrive.
+    """Side output of rows older than the watermark when their file arrives.
 
-    The watermark of a micro-batch is the newest event time of all earlier
-    batches minus four days, as Spark computes it; each batch records its own
-    newest event time in ``progress``.
+    The watermark of a file is the newest event time of all files before it
+    minus four days; files arrive in the order of their modification times, then
+    their paths. So the result does not depend on how many files a micro-batch
+    takes. Each batch records the newest event time of its files in ``progress``.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = newest_before(batch.sparkSession, progress, batch_id)
-        rows = batch.select(*PURCHASE_COLUMNS)
-        if newest is None:
-            flagged = rows.limit(0)
-        else:
-            flagged = rows.where(F.col("event_ts") < F.lit(newest - LATENESS_MS))
-        late.write(flagged.withColumn("watermark_ms", F.lit(newest).cast("long")), batch_id)
-        progress.write(batch.agg(F.max("event_ts").alias("max_ts")), batch_id)
+    arrived = Window.orderBy("modified", "file").rowsBetween(Window.unboundedPreceding, -1)
 
-    return purchases.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        progress.write(batch.groupBy("file", "modified").agg(F.max("event_ts").alias("max_ts")), batch_id)
+        seen = read_batches(spark, progress.path)
+        if seen is None:  # no file had a row yet
+            return
+        before = F.lit(newest_before(spark, progress, batch_id)).cast("long")
+        # One row for each file of this batch.
+        files = seen.where(F.col(BATCH_COL) == batch_id).select(
+            "file", F.greatest(before, F.max("max_ts").over(arrived)).alias("watermark_ms")
+        )
+        flagged = batch.join(F.broadcast(files), "file").where(F.col("event_ts") < F.col("watermark_ms") - LATENESS_MS)
+        late.write(flagged.select(*PURCHASE_COLUMNS, "watermark_ms"), batch_id)
+
+    source = purchases.select(
+        *PURCHASE_COLUMNS,
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+    )
+    return source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
 def purchase_ingest(

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from spendmap.plans import stream_reports
 from spendmap.streaming import jobs
 from spendmap.streaming.sinks import AppendTable, KeyedTable
 
@@ -60,6 +61,17 @@ def test_dedup_and_late_rows_across_batches(spark, scratch):
     assert [r.good for r in late.read(spark, SCHEMA + ", watermark_ms long").collect()] == ["c"]
 
 
+def test_late_rows_do_not_depend_on_the_files_of_a_batch(spark, scratch):
+    landing = os.path.join(new_dir(scratch, "lr"), "landing")
+    days = [[10, 2], [9, 5, 3], [30], [27, 25, None], [20]]
+    for k, batch in enumerate(days):
+        land(spark, landing, [(f"f{k}", 1.0, d and d * DAY, "x", "1.1.1.1") for d in batch], f"f{k}")
+    expected = [("f1", 3, 10), ("f1", 5, 10), ("f3", 25, 30), ("f4", 20, 30)]
+    for files in ([], [1], [2]):
+        rows = stream_reports.run_late_rows(spark, landing + "/*/*.parquet", *files).collect()
+        assert sorted((r.good, r.event_ts // DAY, r.watermark_ms // DAY) for r in rows) == expected
+
+
 def test_late_purchases_survive_deduplication(spark, scratch):
     base = new_dir(scratch, "late")
     landing = os.path.join(base, "landing")
