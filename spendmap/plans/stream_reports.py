@@ -103,9 +103,12 @@ def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_purchase_ingest(
-    spark: SparkSession, landing_path: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Load landed drop files under ``landing_path``; returns (purchases, quarantined lines)."""
+    """Load landed drop files under ``landing_path``; returns (purchases, quarantined lines).
+
+    A micro-batch takes all files that have landed, unless a number is given.
+    """
     base = work_folder(spark, "stream_purchase_ingest")
     good, bad = AppendTable(f"{base}/purchases"), AppendTable(f"{base}/quarantine")
     stream = jobs.read_stream(spark, landing_path, jobs.DROP_LINE_SCHEMA, max_files_per_trigger)

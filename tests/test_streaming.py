@@ -147,3 +147,15 @@ def test_purchase_ingest_restart_exactly_once(spark, scratch):
     assert sorted((r.file_name, r.line_no) for r in rows) == [("f1.csv", 2), ("f2.csv", 1), ("f3.csv", 1)]
     quarantined = bad.read(spark, "file_name string, line_no long, line string, reason string").collect()
     assert sorted((r.file_name, r.reason) for r in quarantined) == [("f1.csv", "amount"), ("f2.csv", "field_count")]
+
+
+def test_purchase_ingest_takes_all_landed_files_at_once(spark, scratch, monkeypatch):
+    landing = os.path.join(new_dir(scratch, "once"), "landing")
+    for k in range(3):  # made-up lines
+        lines = spark.createDataFrame([(f"f{k}.csv", 1, f"a,{k},10,x,1.1.1.1")], "file_name string, line_no long, line string")
+        lines.withColumn("landed_at", F.current_timestamp()).coalesce(1).write.parquet(os.path.join(landing, f"f{k}"))
+    batches, write = set(), AppendTable.write
+    monkeypatch.setattr(AppendTable, "write", lambda self, df, n: (batches.add(n), write(self, df, n)))
+    good, bad = stream_reports.run_purchase_ingest(spark, landing + "/*/*.parquet")
+    assert sorted(r.amount for r in good.collect()) == [0.0, 1.0, 2.0] and not bad.count()
+    assert batches == {0}
