@@ -18,6 +18,8 @@ SESSION_GAP_MS = 1_800_000
 SKETCH_LG_K = 16
 # Relative rank error of percentile_approx is 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Purchases that one task groups at a time.
+TASK_PURCHASES = 500_000
 
 
 def event_day(ts_ms: Column | str = "event_ts") -> Column:
@@ -27,9 +29,18 @@ def event_day(ts_ms: Column | str = "event_ts") -> Column:
 
 
 def dedup_purchases(purchases: DataFrame) -> DataFrame:
-    """One row per distinct purchase with ``copies``, the number of equal input rows."""
+    """One row per distinct purchase with ``copies``, the number of equal input rows.
+
+    Few purchases repeat, so counting them before the shuffle would only hold most
+    rows of a task in memory. They are counted after it, in as many parts as the
+    number of rows asks for (one pass that reads no columns).
+    """
     cols = ["good", "amount", "event_ts", "category", "ip"]
-    return purchases.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    least = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(least, purchases.count() // TASK_PURCHASES + 1)
+    # Without the amount: Spark groups by a normalised form of doubles, which would need a second shuffle.
+    placed = purchases.repartition(parts, "good", "event_ts", "category", "ip")
+    return placed.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def strip_white(text: Column) -> Column:

@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from spendmap.operators import buyers
+from spendmap.operators import behaviour, buyers
 from spendmap.plans import geo_reports
 
 
@@ -70,3 +70,12 @@ def test_large_groups_stay_within_the_error(spark):
     got = buyers.spend_cube(rows).where("by_day").collect()
     got = {(r.country_id, r.category, 2 * (not r.by_country) + (not r.by_category)): r.buyers for r in got}
     assert len(got) == len(exact) and all(close(got[r.country_id, r.category, r.level], r.n) for r in exact)
+
+
+def test_repeated_purchases_are_counted_in_parts_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(behaviour, "TASK_PURCHASES", 20, raising=False)
+    purchases = [(f"g{i % 300}", -0.0 if i < 300 else 0.0, None if i % 300 == 7 else i % 300, None, "1.1.1.1") for i in range(900)]
+    table = spark.createDataFrame(purchases, "good string, amount double, event_ts long, category string, ip string")
+    rows = behaviour.dedup_purchases(table).withColumn("part", F.spark_partition_id()).collect()
+    assert sorted((r.good, r.copies) for r in rows) == sorted((f"g{i}", 3) for i in range(300))
+    assert len({r.part for r in rows}) > 30
