@@ -43,6 +43,10 @@ SEND_SIGNATURES = 500_000
 PART_SHINGLES = 2_000_000
 # Documents to compare, up to which their ids are broadcast instead of shuffling the texts to them.
 BROADCAST_ROWS = 2_000_000
+# Signatures travel with their upper 48 bits. Two that fall together only add a comparison.
+UNUSED_BITS = np.uint64(16)
+# The largest number of signatures to share that a slot holds; asking for fewer loses no partner.
+MOST_SHARED = (1 << 15) - 1
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +85,7 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
 
     A slot is ``2 * least + below``: a set that has a partner in the band
     (``below``: the one under its own) shares at least ``least`` signatures.
+    It fits into 16 bits.
     """
     sizes = np.diff(bounds)
     own_band = np.floor(np.log2(np.maximum(sizes, 1))).astype(np.int64)
@@ -106,7 +111,7 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
         label = segment * np.uint64(BASE) + mix(band[owner].astype(np.uint64) + np.uint64(1))
         totals = np.add.reduceat(codes, starts)
         filled = np.bincount(owner[starts], minlength=len(sizes))
-        least = np.maximum(filled - difference, 1)
+        least = np.clip(filled - difference, 1, MOST_SHARED)
         values.append(mix(totals + label[starts]))
         holders.append(owner[starts])
 
@@ -146,7 +151,7 @@ def _signature_table(docs: DataFrame, key: str, text: str) -> DataFrame:
                 shingles, bounds = shingle_sets(part.column("_text"))
                 keys = set_keys(shingles, bounds)
                 values, holders, slots = signatures(shingles, bounds)
-                waiting.append(np.column_stack([values, keys[holders], slots.astype(np.uint64)]))
+                waiting.append(np.column_stack([values >> UNUSED_BITS, keys[holders], slots.astype(np.uint64)]))
                 known = part.column("_doc").is_valid().to_numpy(zero_copy_only=False)
                 ids = part.column("_doc").fill_null(0).to_numpy(zero_copy_only=False)[known]
                 table = [ids.astype(np.int64), np.diff(bounds)[known], keys[known]]
@@ -170,8 +175,8 @@ def _signature_table(docs: DataFrame, key: str, text: str) -> DataFrame:
                         set=np.frombuffer(third, np.int64),
                     )
                 else:
-                    columns = [np.frombuffer(x, np.uint64) for x in (first, second)]
-                    found.append(np.column_stack([*columns, np.frombuffer(third, np.uint32).astype(np.uint64)]))
+                    columns = [_unpacked(first), np.frombuffer(second, np.uint64), np.frombuffer(third, np.uint16)]
+                    found.append(np.column_stack(columns))
         if found:
             rows = _distinct(np.concatenate(found))
             same = rows[1:, 0] == rows[:-1, 0]
@@ -197,15 +202,26 @@ def _distinct(rows: np.ndarray) -> np.ndarray:
 
 def _by_part(waiting: list[np.ndarray], parts: int) -> list[tuple]:
     rows = _distinct(np.concatenate(waiting))
-    number = ((rows[:, 0] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    number = ((rows[:, 0] >> UNUSED_BITS) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     cuts = np.searchsorted(number, np.arange(parts + 1))
     return [
-        (k, False, rows[i:j, 0].tobytes(), rows[i:j, 1].tobytes(), rows[i:j, 2].astype(np.uint32).tobytes())
+        (k, False, _packed(rows[i:j, 0]), rows[i:j, 1].tobytes(), rows[i:j, 2].astype(np.uint16).tobytes())
         for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
         if j > i
     ]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Ascending 48-bit values: all lower halves, then all upper ones, which repeat and so compress well."""
+    return values.astype(np.uint32).tobytes() + (values >> np.uint64(32)).astype(np.uint16).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    count = len(data) // 6
+    upper = np.frombuffer(data, np.uint16, offset=4 * count).astype(np.uint64)
+    return upper << np.uint64(32) | np.frombuffer(data, np.uint32, count)
+
+
 def _blobs(rows: list[tuple]) -> pa.RecordBatch:
     kinds = [pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
     columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
@@ -228,17 +244,15 @@ def _families(shared: DataFrame) -> DataFrame:
     the last one that a set and its partner share stays in both. So passages that
     many documents quote do not tie those together.
     """
+    of_set, holding = Window.partitionBy("set", "slot"), Window.partitionBy("signature")
     for _ in range(2):
-        enough = shared.groupBy("set", "slot").agg(F.count(F.lit(1)).alias("n")).where("n >= shiftright(slot, 1)")
-        shared = shared.join(enough.select("set", "slot"), ["set", "slot"], "left_semi")
-        holders = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-        frequent = stored(shared.join(holders, "signature"), "shared-signatures")
+        enough = shared.withColumn("n", F.count(F.lit(1)).over(of_set)).where("n >= shiftright(slot, 1)").drop("n")
+        frequent = enough.withColumn("holders", F.count(F.lit(1)).over(holding)).where("holders > 1")
         shared = frequent.drop("holders")
-    order = Window.partitionBy("set", "slot").orderBy(F.desc("holders"), F.desc("signature"))
+    order = of_set.orderBy(F.desc("holders"), F.desc("signature"))
     rare = frequent.withColumn("place", F.row_number().over(order)).where("place >= shiftright(slot, 1)")
-    rare = stored(rare.select("signature", "set"), "rare-signatures")
-    first = rare.groupBy("signature").agg(F.min("set").alias("b"))
-    return connected_components(rare.join(first, "signature").select(F.col("set").alias("a"), "b"), "families")
+    pairs = rare.select("signature", F.col("set").alias("a")).withColumn("b", F.min("a").over(holding))
+    return connected_components(pairs.select("a", "b"), "families")
 
 
 def links_within(keys: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -127,3 +127,13 @@ def test_quoted_passages_do_not_tie_families_together(spark):
     found = {tuple(r) for r in set_similarity._families(shared).collect()}
     assert (501, 500) in found
     assert len(found) < 10
+
+
+def test_signatures_travel_in_sixteen_bytes():
+    rng = np.random.default_rng(8)
+    values = rng.integers(0, 2**48, 5000, dtype=np.uint64)
+    rows = np.column_stack([values, rng.integers(0, 2**63, 5000, dtype=np.uint64), np.arange(5000, dtype=np.uint64)])
+    sent = set_similarity._by_part([rows], 16)
+    assert sum(len(column) for row in sent for column in row[2:]) <= 16 * len(rows)
+    back = np.concatenate([set_similarity._unpacked(row[2]) for row in sent])
+    assert np.array_equal(back, np.sort(values))
