@@ -35,7 +35,7 @@ def with_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the plain rules and their language's perplexity band.
+    """Keep the documents that pass the plain rules and whose words and spelling are usual for their language.
 
     Null, empty and very short texts fail the plain rules. A null language has
     its own band.

@@ -1,6 +1,7 @@
 """Each stage of the corpus pipeline on odd rows: what stays, and that other columns are left alone."""
 
 import os
+import random
 import uuid
 from collections import Counter
 
@@ -8,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from spendmap.llm import personal_data
+from test_word_pairs import made_up_texts
 
 TWICE = "same text twice same text twice same text twice same"
 
@@ -37,6 +39,14 @@ def test_quality_stage_keeps_prose_and_drops_odd_rows(spark, odd_docs, data_root
     assert len(rows) > prose.count() / 2 and min(r.doc_id for r in rows) >= 1000
 
 
+def test_quality_stage_drops_texts_with_shuffled_words(spark, folder):
+    rng, texts = random.Random(6), made_up_texts(660, 150, seed=5)
+    rows = [(i, " ".join(rng.sample(t, len(t)) if i < 60 else t), "en") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(4)
+    left = ids(corpus_pipeline.reject_low_quality(spark, docs, folder).collect())
+    assert sum(i < 60 for i in left) < 6 and sum(i >= 60 for i in left) > 580
+
+
 def test_duplicate_stage_keeps_the_smallest_id(spark, odd_docs, folder):
     rows = corpus_pipeline.drop_near_duplicates(spark, odd_docs, folder).collect()
     expected = ids(odd_docs.collect())
