@@ -23,7 +23,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendmap.llm.textbatch import BLANKS, TO_LOWER, TextBlock, byte_table, mix, owners, range_hashes, slices
+from spendmap.llm.textbatch import (
+    BLANKS,
+    SLICE_BYTES,
+    TO_LOWER,
+    TextBlock,
+    byte_table,
+    mix,
+    owners,
+    range_hashes,
+    slices,
+)
 
 # Most words that are told apart, the most widespread first.
 KNOWN_WORDS = 1 << 20
@@ -32,9 +42,10 @@ ID_MASK = (1 << ID_BITS) - 1
 BLOCK_BYTES = 1 << 22
 TEXT_BITS = 64 - 2 * ID_BITS
 MOST_TEXTS = 1 << TEXT_BITS
-# Entries that a task gathers before it hands them on, and word pairs in one part.
+# Entries that a task gathers before it hands them on, those that wait to be added to them, and word pairs in one part.
 HELD_ENTRIES = 1 << 21
-PART_PAIRS = 1 << 21
+WAITING_ENTRIES = 1 << 19
+PART_PAIRS = 1 << 20
 MOST_PARTS = 1 << 16
 WORD_PARTS = 256
 # A pair is frequent if it makes up more than one in so many words, so there are never more of them.
@@ -65,14 +76,25 @@ def split_words(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, block.offsets)
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The range hashes of ascending ranges, a portion at a time: hashing takes over 30 bytes for each byte of text."""
+    edges = np.unique([0, *np.searchsorted(starts, np.arange(0, len(data), SLICE_BYTES)), len(starts)])
+    found = np.zeros(len(starts), dtype=np.uint64)
+    for low, high in zip(edges, edges[1:]):
+        first = starts[low]
+        portion = data[first : ends[high - 1]]
+        found[low:high] = range_hashes(portion, starts[low:high] - first, ends[low:high] - first)
+    return found
+
+
 def _codes(block: TextBlock, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 48-bit hash of each word without case."""
-    return (range_hashes(TO_LOWER[block.data], starts, ends) >> np.uint64(16)).view(np.int64)
+    return (_hashes(TO_LOWER[block.data], starts, ends) >> np.uint64(16)).view(np.int64)
 
 
 def text_keys(block: TextBlock) -> np.ndarray:
     """A 64-bit hash of every whole text."""
-    return range_hashes(block.data, block.offsets[:-1], block.offsets[1:]).view(np.int64)
+    return _hashes(block.data, block.offsets[:-1], block.offsets[1:]).view(np.int64)
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
@@ -84,7 +106,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = _run_starts(keys)
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+    return keys[first], np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else counts[:0]
 
 
 def _gathered(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -93,7 +115,7 @@ def _gathered(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[
     for part in found:
         waiting.append(part)
         held += len(part[0])
-        if held > HELD_ENTRIES:
+        if held > WAITING_ENTRIES:
             keys, counts = _summed(*(np.concatenate(x) for x in zip((keys, counts), *waiting)))
             waiting, held = [], 0
             if len(keys) > HELD_ENTRIES:
@@ -102,10 +124,10 @@ def _gathered(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[
     yield _summed(*(np.concatenate(x) for x in zip((keys, counts), *waiting)))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[TextBlock]:
+def _blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[TextBlock]:
     for batch in batches:
         for start in range(0, batch.num_rows, MOST_TEXTS):
-            for part in slices(batch.slice(start, MOST_TEXTS), "_text", BLOCK_BYTES):
+            for part in slices(batch.slice(start, MOST_TEXTS), "_text", limit):
                 yield TextBlock(part.column(0))
 
 
@@ -182,7 +204,7 @@ def _by_part(part: np.ndarray, keys: np.ndarray, *others: np.ndarray) -> Iterato
 def _unpacked(column: pa.ChunkedArray, others: int = 1) -> list[list[np.ndarray]]:
     """The columns that :func:`_by_part` packed, for each value."""
     rows = [_unpack(p.as_py(), np.int64, *[np.uint32] * others) for p in column]
-    return [[np.cumsum(keys), *[c.astype(np.int64) for c in rest]] for keys, *rest in rows]
+    return [[np.cumsum(keys), *rest] for keys, *rest in rows]
 
 
 def _counted(
@@ -195,7 +217,7 @@ def _counted(
     """Add up the counts that ``found`` gives for keys, in each task and then in each part; ``made`` gets the sums."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, n in _gathered(_summed(*found(block)) for block in _blocks(batches)):
+        for keys, n in _gathered(_summed(*found(block)) for block in _blocks(batches, SLICE_BYTES)):
             for part, packed in _by_part(dealt(keys), keys, n):
                 yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [packed]})
 
@@ -335,7 +357,7 @@ def pair_scores(texts: DataFrame, words: KnownWords, model: PairModel, parts: in
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         words, model = shared.value, fitted.value
-        for number, block in enumerate(_blocks(batches), task):
+        for number, block in enumerate(_blocks(batches, BLOCK_BYTES), task):
             pairs, holder, own = words.pairs(block)
             sums = np.zeros(len(block))
             if len(model.frequent):

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -81,3 +82,15 @@ def test_texts_with_shuffled_words_are_rejected(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert quality.quality_rules(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
+
+
+def test_hashing_a_block_takes_little_memory():
+    texts = [" ".join(t) for t in made_up_texts(400, 300)] * 5  # made-up prose, over 4 MB of it
+    block = TextBlock(pa.array(texts))
+    starts, ends, _ = word_pairs.split_words(block)
+    tracemalloc.start()
+    keys, codes = word_pairs.text_keys(block), word_pairs._codes(block, starts, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * len(block.data)
+    assert len(set(keys.tolist())) == 400 and len(set(codes.tolist())) == len({w for t in texts for w in t.split()})
