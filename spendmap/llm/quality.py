@@ -36,7 +36,7 @@ from spendmap.llm.textbatch import (
     windows_inside,
     with_text_columns,
 )
-from spendmap.llm.storage import stored
+from spendmap.llm.storage import shuffles_released, stored
 from spendmap.llm.word_pairs import (
     MOST_PARTS,
     PART_PAIRS,
@@ -349,22 +349,24 @@ def quality_rules(
     """
     carried = list(docs.columns if keep is None else keep)
     texts = docs.select(F.col(text).cast("string").alias("_text"))
-    words, n_words = known_words(texts)
-    parts = min(1 + n_words // PART_PAIRS, MOST_PARTS)
-    spelling = fit_ngram_model(docs, text)
-    counted = stored(
-        with_statistics(docs, spelling, words, text, list(dict.fromkeys([*carried, language]))), "quality-statistics"
-    )
-    sums = stored(pair_scores(texts, words, fit_pairs(texts, words, n_words, parts), parts), "word-scores")
-    sums, _ = broadcast_if_small(sums.withColumnRenamed("_key", "_text_key"), BROADCAST_TEXTS)
-    mean = -(F.col("_words") + F.col("_spelled")) / F.col("_n_bytes")
-    scored = counted.join(sums, counted["_key"] == sums["_text_key"], "left").withColumn(
-        "_log_words", F.when(F.col("n_words") > 0, mean)
-    )
-    bands = perplexity_bands(scored, language).withColumnsRenamed({"_middle": "_usual", "_spread": "_spelling_spread"})
-    word_bands = perplexity_bands(scored, language, "_log_words", upper=True).withColumnRenamed("_language", "_same")
-    both = bands.join(word_bands, bands["_language"].eqNullSafe(word_bands["_same"])).drop("_same")
-    bands, _ = broadcast_if_small(stored(both, "perplexity-bands"), BROADCAST_ROWS)
+    with shuffles_released(docs.sparkSession):
+        words, n_words = known_words(texts)
+        parts = min(1 + n_words // PART_PAIRS, MOST_PARTS)
+        spelling = fit_ngram_model(docs, text)
+        statistics = with_statistics(docs, spelling, words, text, list(dict.fromkeys([*carried, language])))
+        counted = stored(statistics, "quality-statistics")
+        sums = stored(pair_scores(texts, words, fit_pairs(texts, words, n_words, parts), parts), "word-scores")
+        sums, _ = broadcast_if_small(sums.withColumnRenamed("_key", "_text_key"), BROADCAST_TEXTS)
+        mean = -(F.col("_words") + F.col("_spelled")) / F.col("_n_bytes")
+        scored = counted.join(sums, counted["_key"] == sums["_text_key"], "left").withColumn(
+            "_log_words", F.when(F.col("n_words") > 0, mean)
+        )
+        bands = perplexity_bands(scored, language)
+        bands = bands.withColumnsRenamed({"_middle": "_usual", "_spread": "_spelling_spread"})
+        word_bands = perplexity_bands(scored, language, "_log_words", upper=True)
+        word_bands = word_bands.withColumnRenamed("_language", "_same")
+        both = bands.join(word_bands, bands["_language"].eqNullSafe(word_bands["_same"])).drop("_same")
+        bands, _ = broadcast_if_small(stored(both, "perplexity-bands"), BROADCAST_ROWS)
 
     def margin(spread: str) -> Column:
         return F.greatest(F.lit(BAND_WIDTH) * F.col(spread) / F.sqrt("_n_bytes"), F.lit(LEAST_MARGIN))
